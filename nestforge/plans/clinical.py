@@ -213,12 +213,14 @@ def _lift(name: str, fields: list[str]):
     return per_admission
 
 
-def row_form(docs: DataFrame) -> DataFrame:
+def row_form(docs: DataFrame, *, sort: bool = True) -> DataFrame:
     """Stored documents one level flatter, the form queries return.
 
     ``admissions`` keeps the admission scalars; ``icuStays``, ``notes`` and
     ``diagnoses`` list every admission's children, each tagged with its
-    ``admissionId``, once per admission element that embeds it.
+    ``admissionId``, once per admission element that embeds it.  With
+    ``sort`` the lifted arrays are sorted by their elements, so the row form
+    does not depend on how repeated admissions were ordered.
     """
     adm_fields = ADMISSION_DOC.field_names
     child_fields = {
@@ -230,6 +232,7 @@ def row_form(docs: DataFrame) -> DataFrame:
     cols = [F.col(n) for n in PATIENT_DOC.field_names]
     cols.append(F.transform(adm, lambda a: _struct_of(a, adm_fields)).alias("admissions"))
     for name, fields in child_fields.items():
-        cols.append(F.flatten(F.transform(adm, _lift(name, fields))).alias(name))
+        lifted = F.flatten(F.transform(adm, _lift(name, fields)))
+        cols.append((F.sort_array(lifted) if sort else lifted).alias(name))
     return docs.select(*cols)
 

@@ -361,9 +361,10 @@ def build_indexes(spark: SparkSession, folder: str, target: str | None = None) -
 
 def _indexed_job(path: str, default_predicate):
     def job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-        target = target or run_dir(spark, "migrate")
-        M.migrate(spark, folder, target)
-        predicate = default_predicate(_frames(spark, folder))
+        target = target or run_dir(spark, "patients")
+        frames = _frames(spark, folder)
+        M.load_patients(spark, frames, target)
+        predicate = default_predicate(frames)
         return M.find_indexed(spark, target, path, predicate)
 
     job.__doc__ = f"Documents found through the stored {path} index."
