@@ -192,6 +192,25 @@ def patient_documents(frames: dict[str, DataFrame], *, sort: bool = True) -> Dat
     return nest_entity(PATIENT_DOC, frames, sort=sort)
 
 
+PATIENT_DOC_WITH_ID = Entity(PATIENTS, (Field("_id", "_id"),) + PATIENT_DOC.fields, PATIENT_DOC.children)
+
+
+def identified_documents(frames: dict[str, DataFrame], *, sort: bool = True) -> DataFrame:
+    """Stored-form documents led by a string ``_id``.
+
+    A document is determined by its patients row (given the other tables),
+    so the id is computed on the patients rows: a hash of the row's content
+    and its number among identical rows.  It is the same on every run over
+    the same input, and two identical documents get two ids.  Only the
+    patients table is shuffled for it.
+    """
+    from nestforge.sinks.docstore import occurrence_ids
+
+    with_ids = dict(frames)
+    with_ids["patients"] = occurrence_ids(frames["patients"])
+    return nest_entity(PATIENT_DOC_WITH_ID, with_ids, sort=sort)
+
+
 def dictionary_documents(frames: dict[str, DataFrame]) -> DataFrame:
     """One flat dictionary document per d_diagnosis_icd row."""
     return project(frames["d_diagnosis_icd"], DICTIONARY_DOC)
@@ -229,7 +248,8 @@ def row_form(docs: DataFrame, *, sort: bool = True) -> DataFrame:
         "diagnoses": DIAGNOSIS.field_names,
     }
     adm = F.col("admissions")
-    cols = [F.col(n) for n in PATIENT_DOC.field_names]
+    lead = ["_id"] if "_id" in docs.columns else []
+    cols = [F.col(n) for n in lead + PATIENT_DOC.field_names]
     cols.append(F.transform(adm, lambda a: _struct_of(a, adm_fields)).alias("admissions"))
     for name, fields in child_fields.items():
         lifted = F.flatten(F.transform(adm, _lift(name, fields)))

@@ -415,3 +415,35 @@ def documents_roundtrip_check(spark: SparkSession, folder: str, target: str | No
     target = target or run_dir(spark, "collection")
     replace_collection(C.patient_documents(frames), target, cluster_by="patientId")
     return M.roundtrip_check(spark, frames, read_collection(spark, target))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_nest_notes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream note_events in, keep per-admission notes arrays, then give every
+    admission row its current array."""
+    import os
+
+    from nestforge.streaming import documents as S
+
+    root = root or run_dir(spark, "stream_notes")
+    notes = S.table_stream(spark, os.path.join(folder, "note_events.parquet"), C.NOTE_EVENTS)
+    S.stream_notes_arrays(notes, f"{root}/arrays", f"{root}/checkpoint").awaitTermination()
+    adm = read_table(spark, folder, C.ADMISSION)
+    return S.admissions_with_notes(adm, S.current_notes_arrays(spark, f"{root}/arrays"))
+
+
+def stream_patient_documents(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream all five tables in and maintain the patient documents; the
+    maintained collection in row form."""
+    import os
+
+    from nestforge.streaming import documents as S
+
+    root = root or run_dir(spark, "stream_documents")
+    streams = {
+        t.name: S.table_stream(spark, os.path.join(folder, f"{t.name}.parquet"), t) for t in C.DOCUMENT_TABLES
+    }
+    S.stream_patient_documents(streams, root, f"{root}/checkpoint").awaitTermination()
+    return C.row_form(S.current_documents(spark, root))

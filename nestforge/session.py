@@ -41,3 +41,34 @@ def local_session(app: str = "nestforge", cores: str = "*") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Jobs that run Python on executors (the document-store loader) need the
+    package there.  A cluster usually installs it or passes it with
+    ``--py-files``; otherwise it is zipped once per session into the shared
+    folder and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    out_dir = run_dir(spark, "pyfiles")
+    os.makedirs(out_dir, exist_ok=True)
+    archive = os.path.join(out_dir, "nestforge.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
