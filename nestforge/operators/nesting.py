@@ -63,18 +63,24 @@ def null_parent_marker(parent: DataFrame, parent_key: str) -> DataFrame:
 
 
 def drop_unmatched_null_keys(
-    child: DataFrame, key: str, parent: DataFrame, parent_key: str, null_safe: bool = True
+    child: DataFrame,
+    key: str,
+    parent: DataFrame,
+    parent_key: str,
+    null_safe: bool = True,
+    marker: DataFrame | None = None,
 ) -> DataFrame:
     """Remove NULL-keyed child rows that no parent can take.
 
     With ``null_safe`` they are kept only if a parent has a NULL key; that is
     decided by a left join against :func:`null_parent_marker`, which holds at
-    most one row and is therefore broadcast.  Without ``null_safe`` they
+    most one row and is therefore broadcast (pass ``marker`` to share one
+    among several children of the same parent).  Without ``null_safe`` they
     are always removed.
     """
     if not null_safe:
         return child.where(child[key].isNotNull())
-    marker = F.broadcast(null_parent_marker(parent, parent_key))
+    marker = F.broadcast(marker if marker is not None else null_parent_marker(parent, parent_key))
     joined = child.join(marker, child[key].eqNullSafe(marker["__null_key"]), "left")
     return joined.where(child[key].isNotNull() | F.col("__null_parent")).select(
         *[child[c] for c in child.columns]
@@ -100,8 +106,9 @@ def nest(
     parent_struct = F.struct(*[parent[c] for c in parent.columns])
     parent_type = parent.select(parent_struct.alias("p")).schema["p"].dataType
     typed = []
+    marker = null_parent_marker(parent, parent_key)
     for ch in children:
-        rows = drop_unmatched_null_keys(ch.frame, ch.key, parent, parent_key, ch.null_safe)
+        rows = drop_unmatched_null_keys(ch.frame, ch.key, parent, parent_key, ch.null_safe, marker)
         elem = rows.select(rows[ch.key].alias(_KEY), ch.element.alias("e"))
         typed.append((elem, elem.schema["e"].dataType))
 
@@ -132,7 +139,11 @@ def nest(
         if sort:
             arr = F.sort_array(arr)
         aggs.append(arr.alias(ch.name))
-    grouped = union.groupBy(_KEY).agg(*aggs)
+    # Shuffle the rows themselves on the key, then aggregate: collecting
+    # lists map-side would only repack every row into partial buffers that
+    # the shuffle then carries anyway.  The aggregation reuses the
+    # partitioning, so this adds no exchange, and AQE may still coalesce it.
+    grouped = union.repartition(_KEY).groupBy(_KEY).agg(*aggs)
     return grouped.select(
         F.explode(_PARENT).alias(_PARENT), *[F.col(ch.name) for ch in children]
     ).select(f"{_PARENT}.*", *[ch.name for ch in children])
