@@ -1,21 +1,25 @@
 """Embed child rows in their parents as arrays of structs.
 
-The core operator is :func:`nest`, a co-group: parent rows and the rows of
-every child table keyed on the same parent key are unioned and shuffled once
-on that key, then one aggregation collects, per key, the parent rows and one
-array per child table.  Exploding the parent list gives one output row per
-parent row (repeated parents each get the full arrays), parents without
-children get empty arrays, and child rows whose key no parent holds vanish.
-
-Compared with one group-by plus one join per child, the co-group shuffles
-every row once per level and needs no sort-merge joins; siblings never
-multiply because each child table is aggregated into its own array.
-
-NULL keys.  Grouping treats NULL as a key, so a NULL-keyed child lands with
-NULL-keyed parents, as a lookup on the key would.  Before the shuffle,
-NULL-keyed children are dropped unless some parent has a NULL key (checked
-through a broadcast of at most one row), so a table full of NULL keys never
-piles up in one task for nothing.
+The core operator is :func:`nest`.  The rows of every child table keyed on
+the same parent key are unioned and shuffled once on that key; one
+aggregation then collects, per key, one array per child table.  Parent rows
+are joined to those arrays, so each parent row -- repeated rows included --
+gets the full arrays, a parent without children gets empty arrays, and
+child rows whose key no parent holds vanish.  Siblings never multiply,
+because each child table is aggregated into its own array before the join.
+
+Repeated parent rows are streamed through the join rather than collected,
+so a key held by a great many parent rows costs memory for its arrays only
+once, and AQE can split such a skewed join partition.  What a key's
+documents must hold -- all of its children -- is gathered in one task, as
+it becomes one value.
+
+NULL keys.  Keys are grouped and joined as (value or stand-in, is-NULL)
+pairs, which is NULL-safe equality, and the aggregation's partitioning is
+reused by the join.  Before the shuffle, NULL-keyed children are dropped
+unless some parent has a NULL key (checked through a broadcast of at most
+one row), so a table full of NULL keys never piles up in one task for
+nothing.
 """
 
 from __future__ import annotations
@@ -24,12 +28,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nestforge.operators.projection import field_columns
 from nestforge.spec import Entity
 
 _KEY = "__nest_key"
-_PARENT = "__nest_parent"
+_KEY_NULL = "__nest_key_null"
 
 
 @dataclass(frozen=True)
@@ -87,6 +92,14 @@ def drop_unmatched_null_keys(
     )
 
 
+def _null_free(key: Column, dtype) -> list[Column]:
+    """A key as two never-NULL columns: the value (a fixed stand-in when
+    NULL) and whether it was NULL.  Equal pairs mean NULL-safe equal keys,
+    and grouping and joining on the same pair keep one partitioning."""
+    stand_in = F.lit("0").cast(dtype)
+    return [F.coalesce(key, stand_in).alias(_KEY), key.isNull().alias(_KEY_NULL)]
+
+
 def nest(
     parent: DataFrame,
     parent_key: str,
@@ -103,50 +116,42 @@ def nest(
     makes the output independent of partitioning; otherwise element order is
     the order rows arrive in.
     """
-    parent_struct = F.struct(*[parent[c] for c in parent.columns])
-    parent_type = parent.select(parent_struct.alias("p")).schema["p"].dataType
+    key_type = parent.schema[parent_key].dataType
     typed = []
     marker = null_parent_marker(parent, parent_key)
     for ch in children:
         rows = drop_unmatched_null_keys(ch.frame, ch.key, parent, parent_key, ch.null_safe, marker)
-        elem = rows.select(rows[ch.key].alias(_KEY), ch.element.alias("e"))
+        elem = rows.select(*_null_free(rows[ch.key], key_type), ch.element.alias("e"))
         typed.append((elem, elem.schema["e"].dataType))
 
-    def slots(fill: int | None, col: Column | None) -> list[Column]:
-        out = []
-        for i, (_, dtype) in enumerate(typed):
-            out.append((col if i == fill else F.lit(None).cast(dtype)).alias(f"__c{i}"))
-        return out
+    def slots(fill: int) -> list[Column]:
+        return [
+            (F.col("e") if i == fill else F.lit(None).cast(dtype)).alias(f"__c{i}")
+            for i, (_, dtype) in enumerate(typed)
+        ]
 
-    parts = [
-        parent.select(parent[parent_key].alias(_KEY), parent_struct.alias(_PARENT), *slots(None, None))
-    ]
+    union = None
     for i, (elem, _) in enumerate(typed):
-        parts.append(
-            elem.select(
-                F.col(_KEY),
-                F.lit(None).cast(parent_type).alias(_PARENT),
-                *slots(i, F.col("e")),
-            )
-        )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-
-    aggs = [F.collect_list(_PARENT).alias(_PARENT)]
+        part = elem.select(_KEY, _KEY_NULL, *slots(i))
+        union = part if union is None else union.unionByName(part)
+
+    aggs = []
     for i, ch in enumerate(children):
         arr = F.collect_list(f"__c{i}")
-        if sort:
-            arr = F.sort_array(arr)
-        aggs.append(arr.alias(ch.name))
-    # Shuffle the rows themselves on the key, then aggregate: collecting
-    # lists map-side would only repack every row into partial buffers that
-    # the shuffle then carries anyway.  The aggregation reuses the
-    # partitioning, so this adds no exchange, and AQE may still coalesce it.
-    grouped = union.repartition(_KEY).groupBy(_KEY).agg(*aggs)
-    return grouped.select(
-        F.explode(_PARENT).alias(_PARENT), *[F.col(ch.name) for ch in children]
-    ).select(f"{_PARENT}.*", *[ch.name for ch in children])
+        aggs.append((F.sort_array(arr) if sort else arr).alias(ch.name))
+    # Shuffle the child rows themselves on the key, then aggregate:
+    # collecting lists map-side would only repack every row into partial
+    # buffers that the shuffle carries anyway.  The aggregation reuses the
+    # partitioning, so this adds no exchange.
+    arrays = union.repartition(_KEY, _KEY_NULL).groupBy(_KEY, _KEY_NULL).agg(*aggs)
+
+    keyed = parent.select(*[parent[c] for c in parent.columns], *_null_free(parent[parent_key], key_type))
+    joined = keyed.join(arrays, [_KEY, _KEY_NULL], "left")
+    out = [F.col(c) for c in parent.columns]
+    for ch, (_, dtype) in zip(children, typed):
+        empty = F.array().cast(T.ArrayType(dtype, containsNull=False))
+        out.append(F.coalesce(F.col(ch.name), empty).alias(ch.name))
+    return joined.select(*out)
 
 
 def nest_entity(

@@ -15,9 +15,11 @@ def test_documents_plan_has_no_python_and_no_cartesian(spark):
     plan = plan_text(C.patient_documents(frames))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    # One shuffle of rows per nesting level; the rest are NULL-key markers
-    # that carry at most one row each.
-    assert plan.count("Exchange hashpartitioning(__nest_key") == 2
+    # Per nesting level, children are shuffled once (into their arrays) and
+    # parents once (into the join); the arrays are not shuffled again.  The
+    # other exchanges are NULL-key markers carrying at most one row each.
+    assert plan.count("Exchange hashpartitioning(__nest_key") == 4
+    assert plan.count("SortMergeJoin") == 2
 
 
 def test_counts_do_not_move_document_text(spark):
