@@ -110,6 +110,10 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def time_order_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return P.time_order_violations(_frames(spark, folder, (C.ADMISSION, C.ICU_STAYS, C.D_DIAGNOSIS_ICD)))
+
+
 def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
     d = project(read_table(spark, folder, C.D_DIAGNOSIS_ICD), C.DICTIONARY_DOC)
     return key_duplicates(d, list(C.DICTIONARY_KEY))

@@ -406,3 +406,37 @@ DOCUMENT_LIMIT = 16 * 1024 * 1024
 def oversize_documents(frames: dict[str, DataFrame], limit: int = DOCUMENT_LIMIT) -> DataFrame:
     """Documents whose compact JSON exceeds ``limit`` bytes."""
     return document_sizes(frames).where(F.col("size_bytes") > F.lit(limit))
+
+
+# ------------------------------------------------------------- time order
+
+# Tables with a start and an end that should not precede it: table, the
+# identifier columns, start column, end column.
+TIME_SPANS = (
+    ("admission", ("admission_id",), "admit_time", "discharge_time"),
+    ("icu_stays", ("icu_stay_id",), "icu_in_time", "icu_out_time"),
+    ("d_diagnosis_icd", ("icd_code", "icd_version"), "valid_from", "valid_to"),
+)
+
+
+def time_order_violations(frames: dict[str, DataFrame]) -> DataFrame:
+    """Rows whose end lies before their start: discharges before admission,
+    ICU exits before entry, dictionary validity ending before it begins.
+
+    One row per offending source row: table_name, identifier (the
+    identifier columns as text joined by '|'), starts_at and ends_at (dates
+    as midnight).  The rows are kept in the documents as they are; this
+    lists them for review before loading.
+    """
+    out = None
+    for table, ids, start, end in TIME_SPANS:
+        df = frames[table]
+        ident = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in ids])
+        rows = df.where(F.col(end) < F.col(start)).select(
+            F.lit(table).alias("table_name"),
+            ident.alias("identifier"),
+            F.col(start).cast("timestamp_ntz").alias("starts_at"),
+            F.col(end).cast("timestamp_ntz").alias("ends_at"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -272,6 +272,15 @@ DOCUMENTS_ROUNDTRIP_CHECK = " UNION ALL ".join(
     for t in ("patients", "admission", "icu_stays", "note_events", "diagnosis_icd")
 )
 
+TIME_ORDER_VIOLATIONS = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, concat_ws('|', {', '.join(f"coalesce(CAST({c} AS VARCHAR), 'NULL')" for c in ids)})
+      AS identifier, CAST({a} AS TIMESTAMP) AS starts_at, CAST({b} AS TIMESTAMP) AS ends_at
+    FROM {t} WHERE {b} < {a}"""
+    for t, ids, a, b in (("admission", ["admission_id"], "admit_time", "discharge_time"),
+                         ("icu_stays", ["icu_stay_id"], "icu_in_time", "icu_out_time"),
+                         ("d_diagnosis_icd", ["icd_code", "icd_version"], "valid_from", "valid_to"))
+)
+
 # Job name -> reference SQL.
 BY_JOB = {
     "source_counts": SOURCE_COUNTS,
@@ -329,4 +338,5 @@ BY_JOB = {
     "written_count": WRITTEN_COUNT,
     "diagnosis_dictionary": PROJECT_DICTIONARY,
     "documents_roundtrip_check": DOCUMENTS_ROUNDTRIP_CHECK,
+    "time_order_violations": TIME_ORDER_VIOLATIONS,
 }

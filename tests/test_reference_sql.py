@@ -66,6 +66,7 @@ JOBS = {
     "written_count": jobs.written_count,
     "diagnosis_dictionary": jobs.diagnosis_dictionary,
     "documents_roundtrip_check": jobs.documents_roundtrip_check,
+    "time_order_violations": jobs.time_order_violations,
 }
 
 # Jobs that must fail when the dictionary repeats a compound key.
