@@ -367,7 +367,7 @@ def _indexed_job(path: str, default_predicate):
     def job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
         target = target or run_dir(spark, "patients")
         frames = _frames(spark, folder)
-        M.load_patients(spark, frames, target)
+        M.load_patients(spark, frames, target, (path,))
         predicate = default_predicate(frames)
         return M.find_indexed(spark, target, path, predicate)
 

@@ -114,3 +114,18 @@ def test_values_at_flattens_two_levels(spark):
     docs = C.patient_documents(G.frames(spark))
     got = docs.where("patientId = 1").select(values_at("admissions.diagnoses.icdCode").alias("v")).first().v
     assert sorted(got) == ["A1", "ZZ"]
+
+
+def test_roundtrip_check_counts_missing_and_extra_rows(spark):
+    frames = G.frames(spark)
+    docs = C.patient_documents(frames)
+    ok = {r.table_name: (r.missing, r.extra) for r in M.roundtrip_check(spark, frames, docs).collect()}
+    assert set(ok.values()) == {(0, 0)}
+    broken = docs.where("patientId = 2").unionByName(docs.where("patientId = 1")).unionByName(docs.where("patientId = 1"))
+    got = {r.table_name: (r.missing, r.extra) for r in M.roundtrip_check(spark, frames, broken).collect()}
+    assert got["patients"] == (0, 1)
+    assert got["admission"] == (0, 2)
+    assert got["diagnosis_icd"] == (0, 2)
+    lost = docs.where("patientId = 2")
+    got = {r.table_name: (r.missing, r.extra) for r in M.roundtrip_check(spark, frames, lost).collect()}
+    assert got["patients"] == (1, 0) and got["note_events"] == (2, 0)
