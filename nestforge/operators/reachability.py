@@ -55,18 +55,18 @@ def reach_flags(parent: DataFrame, parent_key: str, grand: DataFrame | None, up_
 
     ``grand`` is the parent's own parent (``None`` when the parent is the
     root, which always reaches itself); ``up_key`` is the parent column that
-    references it.
+    references it.  One left join against the grandparents' distinct keys
+    marks each parent row; the flags are then aggregated per key.
     """
     if grand is None:
         flagged = parent.select(parent[parent_key].alias("__k"), F.lit(True).alias("__r"))
     else:
-        reached = reaching(parent, up_key, grand, up_key, null_safe).select(
-            F.col(parent_key).alias("__k"), F.lit(True).alias("__r")
+        hits = grand.select(grand[up_key].alias("__gk")).distinct().withColumn("__hit", F.lit(True))
+        cond = parent[up_key].eqNullSafe(hits["__gk"]) if null_safe else parent[up_key] == hits["__gk"]
+        joined = parent.select(parent_key, up_key).join(hits, cond, "left")
+        flagged = joined.select(
+            F.col(parent_key).alias("__k"), F.coalesce(F.col("__hit"), F.lit(False)).alias("__r")
         )
-        unreached = not_reaching(parent, up_key, grand, up_key, null_safe).select(
-            F.col(parent_key).alias("__k"), F.lit(False).alias("__r")
-        )
-        flagged = reached.unionByName(unreached)
     return flagged.groupBy("__k").agg(F.max("__r").alias("__reached"))
 
 
