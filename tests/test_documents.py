@@ -129,3 +129,38 @@ def test_roundtrip_check_counts_missing_and_extra_rows(spark):
     lost = docs.where("patientId = 2")
     got = {r.table_name: (r.missing, r.extra) for r in M.roundtrip_check(spark, frames, lost).collect()}
     assert got["patients"] == (1, 0) and got["note_events"] == (2, 0)
+
+
+def test_index_files_hold_disjoint_sorted_value_ranges(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    frames = odd(spark)
+    target = os.path.join(scratch, "c")
+    M.load_patients(spark, frames, target, ("admissions.diagnoses.icdCode",))
+    folder = M.live_path(spark, target, M.index_folder("admissions.diagnoses.icdCode"))
+    ranges = []
+    for f in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+        values = pq.read_table(f).column("value").to_pylist()
+        if values:
+            assert values == sorted(values)
+            ranges.append((values[0], values[-1]))
+    ranges.sort()
+    assert len(ranges) > 1
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_indexed_lookup_with_many_ids_joins(spark, scratch, monkeypatch):
+    frames = odd(spark)
+    target = os.path.join(scratch, "c")
+    M.load_patients(spark, frames, target, ("admissions.admitTime",))
+    import datetime as dt
+
+    lo, hi = dt.datetime(2015, 1, 1), dt.datetime(2025, 1, 2)
+    pushed = M.find_indexed(spark, target, "admissions.admitTime", lambda v: (v >= F.lit(lo)) & (v < F.lit(hi)))
+    monkeypatch.setattr(M, "MAX_PUSHED_IDS", 0)
+    joined = M.find_indexed(spark, target, "admissions.admitTime", lambda v: (v >= F.lit(lo)) & (v < F.lit(hi)))
+    assert "In(patientId" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert rows_of_spark(pushed) == rows_of_spark(joined)
+    assert joined.count() == find_range(M.read_patients(spark, target), "admissions.admitTime", lo, hi).count()
