@@ -5,6 +5,11 @@ the source tables plus the arrivals (children that were stored before their
 admission arrived are picked up then).  Every other document is carried over
 as stored.  The merged collection is published as a new version, so readers
 never see a half-merged state, and the result equals a full rebuild.
+
+:func:`upsert_admissions` works on a plain collection and rewrites it whole;
+:func:`upsert_admissions_bucketed` works on a bucketed collection (see
+:mod:`nestforge.sinks.bucketed`) and rewrites only the buckets holding an
+affected patient id.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from pyspark.sql import functions as F
 
 from nestforge.plans.clinical import patient_documents
 from nestforge.plans.patients import restrict_to_patients
+from nestforge.sinks.bucketed import update_buckets
 from nestforge.sinks.collections import read_collection, replace_collection
 
 
@@ -39,3 +45,22 @@ def upsert_admissions(
     result; returns the new version."""
     merged = merge_admissions(read_collection(spark, target), frames, arrivals)
     return replace_collection(merged, target, cluster_by="patientId")
+
+
+def upsert_admissions_bucketed(
+    spark: SparkSession, target: str, frames: dict[str, DataFrame], arrivals: DataFrame
+) -> tuple[str, list[int]]:
+    """Merge ``arrivals`` into the bucketed collection at ``target``, writing
+    only the buckets of the affected patient ids; returns the new version
+    and the buckets rewritten."""
+    affected = arrivals.select(F.col("patient_id").alias("patientId")).distinct()
+    full = dict(frames)
+    full["admission"] = frames["admission"].unionByName(arrivals)
+    rebuilt = patient_documents(
+        restrict_to_patients(full, affected.select(F.col("patientId").alias("patient_id")))
+    )
+
+    def rebuild(kept: DataFrame) -> DataFrame:
+        return kept.unionByName(rebuilt)
+
+    return update_buckets(spark, target, affected, rebuild)

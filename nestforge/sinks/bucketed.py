@@ -1,0 +1,132 @@
+"""Collections split into hash buckets, so an update rewrites only the
+buckets it touches.
+
+A version of a bucketed collection holds the buckets written by that
+version and a manifest naming, for every non-empty bucket, the folder that
+holds it -- in this version or in an earlier one.  Publishing works as for
+plain collections (one marker file per version, see
+:mod:`nestforge.sinks.collections`).  An update writes only the buckets of
+the keys it changes and copies the manifest entries of all other buckets,
+so untouched documents are neither rebuilt nor rewritten.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from nestforge.sinks.collections import _jvm_fs, live_version, new_version, publish, version_path
+
+MANIFEST = "_manifest.json"
+BUCKET = "__bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    """The bucket of a key column: a hash of the key modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _jvm_fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _jvm_fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _manifest(spark: SparkSession, target: str, version: str) -> dict:
+    return json.loads(_read_text(spark, version_path(target, version, MANIFEST)))
+
+
+def _write_buckets(df: DataFrame, key: str, buckets: int, path: str, sort_by: str | None) -> list[int]:
+    """Write ``df`` partitioned by bucket under ``path``; the buckets written."""
+    spark = df.sparkSession
+    tagged = df.withColumn(BUCKET, bucket_of(key, buckets))
+    # One shuffle on the bucket so each bucket is written by one task as
+    # few files, sorted inside on the key for row-group pruning.
+    out = tagged.repartition(BUCKET).sortWithinPartitions(BUCKET, sort_by or key)
+    out.write.partitionBy(BUCKET).parquet(path)
+    fs, p = _jvm_fs(spark, path)
+    written = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BUCKET}="):
+            written.append(int(name.split("=", 1)[1]))
+    return sorted(written)
+
+
+def write_bucketed(df: DataFrame, target: str, key: str, buckets: int = 256) -> str:
+    """Replace the collection at ``target`` by ``df``, split on ``key`` into
+    ``buckets`` buckets; returns the published version."""
+    spark = df.sparkSession
+    version = new_version()
+    path = version_path(target, version, "data")
+    written = _write_buckets(df, key, buckets, path, None)
+    manifest = {
+        "key": key,
+        "buckets": buckets,
+        "schema": df.schema.json(),
+        "paths": {str(b): f"{path}/{BUCKET}={b}" for b in written},
+    }
+    _write_text(spark, version_path(target, version, MANIFEST), json.dumps(manifest))
+    publish(spark, target, version)
+    return version
+
+
+def read_bucketed(spark: SparkSession, target: str, only: list[int] | None = None) -> DataFrame:
+    """The published collection (or just the buckets in ``only``)."""
+    version = live_version(spark, target)
+    if version is None:
+        raise FileNotFoundError(f"no published version under {target}")
+    m = _manifest(spark, target, version)
+    schema = T.StructType.fromJson(json.loads(m["schema"]))
+    paths = [p for b, p in m["paths"].items() if only is None or int(b) in only]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def update_buckets(
+    spark: SparkSession, target: str, changed_keys: DataFrame, rebuild
+) -> tuple[str, list[int]]:
+    """Replace, in a new version, the documents of the keys in
+    ``changed_keys`` (one column, named like the collection's key).
+
+    ``rebuild(kept)`` receives the stored documents of the touched buckets
+    minus those of the changed keys and returns the touched buckets' new
+    content.  Other buckets keep their manifest entries.  Returns the
+    version and the buckets rewritten (at most ``buckets`` values, so they
+    are collected).
+    """
+    old_version = live_version(spark, target)
+    m = _manifest(spark, target, old_version)
+    key, buckets = m["key"], m["buckets"]
+    keys = changed_keys.select(F.col(key).alias("__ck")).distinct()
+    touched = sorted(r[0] for r in keys.select(F.pmod(F.xxhash64("__ck"), F.lit(buckets))).distinct().collect())
+    stored = read_bucketed(spark, target, touched)
+    kept = stored.join(keys, stored[key].eqNullSafe(keys["__ck"]), "left_anti")
+    new_content = rebuild(kept)
+
+    version = new_version()
+    path = version_path(target, version, "data")
+    written = _write_buckets(new_content, key, buckets, path, None) if touched else []
+    paths = {b: p for b, p in m["paths"].items() if int(b) not in touched}
+    paths.update({str(b): f"{path}/{BUCKET}={b}" for b in written})
+    manifest = dict(m, paths=paths)
+    _write_text(spark, version_path(target, version, MANIFEST), json.dumps(manifest))
+    publish(spark, target, version)
+    return version, touched
