@@ -71,7 +71,12 @@ def _write_buckets(df: DataFrame, key: str, buckets: int, path: str, sort_by: st
 
 def write_bucketed(df: DataFrame, target: str, key: str, buckets: int = 256) -> str:
     """Replace the collection at ``target`` by ``df``, split on ``key`` into
-    ``buckets`` buckets; returns the published version."""
+    ``buckets`` buckets; returns the published version.
+
+    Each bucket is written by one task, so choose ``buckets`` to make a
+    bucket about as large as a task should write (around 1 GB): more
+    buckets also make an update rewrite less.
+    """
     spark = df.sparkSession
     version = new_version()
     path = version_path(target, version, "data")
