@@ -352,14 +352,9 @@ def migrate_rerun(spark: SparkSession, folder: str, target: str | None = None) -
 
 
 def build_indexes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    target = target or run_dir(spark, "migrate")
-    M.migrate(spark, folder, target)
-    rows = []
-    for path in M.INDEX_PATHS:
-        rows.append((path, M.read_index(spark, target, path).count()))
-    d = M.read_dictionary(spark, target)
-    require_unique(d, list(C.DICTIONARY_KEY))
-    rows.append((M.DICTIONARY_INDEX, d.count()))
+    """Load both collections, then build the five path indexes on the written
+    patients and verify the dictionary's compound key; entries per index."""
+    _, rows = M.refresh(spark, folder, target or run_dir(spark, "migrate"))
     return spark.createDataFrame(rows, "index_name string, entries bigint")
 
 
