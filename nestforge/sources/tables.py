@@ -13,7 +13,6 @@ import os
 
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nestforge.functions.columns import optional_column
