@@ -13,11 +13,14 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh local
-    folder is created, recorded in the session and used from then on.
+    When a local session names none (a local run or a test), a fresh local
+    folder is created, recorded in the session and used from then on.  On a
+    cluster the setting is required: a folder on one machine is not shared.
     """
     base = spark.conf.get(CHECKPOINT_KEY, None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder all executors share")
         base = tempfile.mkdtemp(prefix="nestforge-")
         spark.conf.set(CHECKPOINT_KEY, base)
     if spark.sparkContext.getCheckpointDir() is None:
