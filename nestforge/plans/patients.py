@@ -234,6 +234,10 @@ def largest_documents(frames: dict[str, DataFrame], k: int = 100) -> DataFrame:
     return counts.where(F.col("elements") >= F.lit(top["m"]))
 
 
+# Codes whose estimated patient count is at most this are counted exactly.
+SMALL_COUNT = 1000
+
+
 def icd_code_counts(frames: dict[str, DataFrame], exact: bool = True) -> DataFrame:
     """Per non-NULL code in the documents: distinct patient ids holding it and
     diagnosis elements carrying it (repeated documents counted each time)."""
@@ -247,12 +251,27 @@ def icd_code_counts(frames: dict[str, DataFrame], exact: bool = True) -> DataFra
     x = x.join(pw, x["__pid"].eqNullSafe(pw["__wk"]), "inner")
     x = x.select("icd_code", "__pid", (F.col("__d") * F.col("__a") * F.col("__w")).alias("__n"))
     if not exact:
-        # One aggregation with a HyperLogLog++ sketch per code (1 % relative
-        # standard error), no shuffle of (code, patient) pairs.
-        return x.groupBy(F.col("icd_code").alias("icdCode")).agg(
-            F.approx_count_distinct("__pid", 0.01).cast("double").alias("patients_estimate"),
+        # A HyperLogLog++ sketch per code (1 % relative standard error)
+        # avoids shuffling (code, patient) pairs for large codes.  Its
+        # relative error is largest for small counts, where a single hash
+        # collision is already several percent, so codes whose estimate is
+        # at most SMALL_COUNT are counted exactly: their pairs are few.
+        est = x.groupBy("icd_code").agg(
+            F.approx_count_distinct("__pid", 0.01).alias("__est"),
             F.sum("__n").cast("bigint").alias("diagnoses"),
         )
+        small = est.where(F.col("__est") <= F.lit(SMALL_COUNT)).select("icd_code")
+        exact_small = (
+            x.join(small, "icd_code", "left_semi")
+            .groupBy("icd_code", "__pid").agg(F.count(F.lit(1)).alias("__c"))
+            .groupBy("icd_code").agg(F.count("__pid").alias("__exact"))
+        )
+        joined = est.join(exact_small, "icd_code", "left")
+        return joined.select(
+            F.col("icd_code").alias("icdCode"),
+            F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("patients_estimate"),
+            "diagnoses",
+        )
     per_pat = x.groupBy("icd_code", "__pid").agg(F.sum("__n").alias("__n"))
     return per_pat.groupBy(F.col("icd_code").alias("icdCode")).agg(
         F.count("__pid").alias("patients"), F.sum("__n").cast("bigint").alias("diagnoses")
