@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -52,21 +54,16 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of ``spark``.
 
-    Jobs that run Python on executors (the document-store loader) need the
-    package there.  A cluster usually installs it or passes it with
-    ``--py-files``; otherwise it is zipped once per session into the shared
-    folder and added with ``addPyFile``.
+    Jobs that run Python on executors need the package there.  A cluster
+    usually installs it or passes it with ``--py-files``; otherwise it is
+    zipped once per session on the driver, and Spark sends that file to every
+    executor.
     """
-    import os
-    import zipfile
-
     key = id(spark.sparkContext)
     if key in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    out_dir = run_dir(spark, "pyfiles")
-    os.makedirs(out_dir, exist_ok=True)
-    archive = os.path.join(out_dir, "nestforge.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="nestforge-"), "nestforge.zip")
     with zipfile.ZipFile(archive, "w") as z:
         for folder, _, files in os.walk(root):
             for f in files:
