@@ -324,14 +324,21 @@ def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> Da
     rank = (len(frequent) - np.arange(len(frequent)))[by_value]
     entries = materialize(documents.mapInArrow(_entries(width, percent, frequent[by_value], rank), "shingle long, key long"), "ngram-entries")
 
-    pivots = entries.groupBy("shingle").agg(F.min("key").alias("pivot"), F.max("key").alias("other")).where("pivot != other")
-    shared = materialize(entries.join(pivots.select("shingle", "pivot"), "shingle").distinct(), "ngram-shared")
+    several = entries.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("shingle")
+    shared = materialize(entries.join(several, "shingle").distinct(), "ngram-shared")
     classes = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     wanted = classes.join(shared.select("key").distinct(), "key", "left_semi")
     sets = materialize(documents.join(wanted, "doc_id").select("key", "text").mapInArrow(
         _full_sets(width), "key long, size long, counts binary, shingles binary").dropDuplicates(["key"]), "ngram-full-sets")
 
-    links = _linked(shared.where("key != pivot").select(F.col("pivot").alias("a"), F.col("key").alias("b")).distinct(), sets, percent)
+    # Copies of one text resemble it more than each other.  It has the fewest
+    # shingles of its own, so it is in the most blocks: compare each class with
+    # the one it meets that is in the most.
+    blocks_of = shared.groupBy("key").agg(F.count("*").alias("blocks"))
+    ranked = shared.join(blocks_of, "key").select("shingle", "key", F.struct("blocks", "key").alias("place"))
+    first = ranked.groupBy("shingle").agg(F.max("place").alias("pivot"))
+    pivots = ranked.join(first, "shingle").groupBy(F.col("key").alias("b")).agg(F.max("pivot").getField("key").alias("a"))
+    links = _linked(pivots.where("a != b"), sets, percent)
     component = connected_components(links)
     placed = (shared.join(component.withColumnRenamed("node", "key"), "key", "left")
               .select("shingle", "key", F.coalesce("component", "key").alias("component")))
