@@ -42,6 +42,8 @@ PART_ROWS = 4096
 #: shingles, which any fixed order makes complete.
 FREQUENT = 1 << 17
 FREQUENT_PER_SLICE = 1 << 12
+#: Pairs of ids (16 bytes each) that are sent to every executor.
+BROADCAST_ROWS = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -276,28 +278,14 @@ def _verify(percent: int):
     return verify
 
 
-def _bounded(percent: int):
-    """Keep the pairs whose count vectors allow the threshold."""
-
-    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, GROUPS) for c in ("x", "y"))
-            sizes = x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64)
-            kept = batch.filter(pa.array(_enough(np.minimum(x, y).sum(axis=1, dtype=np.int64), sizes, percent)))
-            yield pa.RecordBatch.from_arrays([kept.column("a"), kept.column("b")], ["a", "b"])
-
-    return bounded
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that reach the threshold, as edges (u, v)."""
-
-    def joined(pairs: DataFrame, column: str) -> DataFrame:
-        return (pairs.join(sets.select(F.col("key").alias("a"), F.col(column).alias("x")), "a")
-                .join(sets.select(F.col("key").alias("b"), F.col(column).alias("y")), "b").select("a", "b", "x", "y"))
-
-    near = joined(pairs, "counts").mapInArrow(_bounded(percent), "a long, b long")
-    return materialize(joined(near, "shingles").mapInArrow(_verify(percent), "u long, v long"), "ngram-links")
+    pairs = materialize(pairs, "ngram-pairs")
+    # Few pairs go to the sets; otherwise both are shuffled.
+    side = F.broadcast(pairs) if pairs.count() <= BROADCAST_ROWS else pairs
+    x = side.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a").select("a", "b", "x")
+    y = side.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "y")
+    return materialize(x.join(y, ["a", "b"]).mapInArrow(_verify(percent), "u long, v long"), "ngram-links")
 
 
 def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -329,7 +317,7 @@ def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> Da
     classes = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     wanted = classes.join(shared.select("key").distinct(), "key", "left_semi")
     sets = materialize(documents.join(wanted, "doc_id").select("key", "text").mapInArrow(
-        _full_sets(width), "key long, size long, counts binary, shingles binary").dropDuplicates(["key"]), "ngram-full-sets")
+        _full_sets(width), "key long, size long, counts binary, shingles binary"), "ngram-full-sets")
 
     # Copies of one text resemble it more than each other.  It has the fewest
     # shingles of its own, so it is in the most blocks: compare each class with
