@@ -314,18 +314,19 @@ def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> Da
 
     several = entries.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("shingle")
     shared = materialize(entries.join(several, "shingle").distinct(), "ngram-shared")
-    classes = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = classes.join(shared.select("key").distinct(), "key", "left_semi")
+    classes = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+    wanted = classes.drop("size").join(shared.select("key").distinct(), "key", "left_semi")
     sets = materialize(documents.join(wanted, "doc_id").select("key", "text").mapInArrow(
         _full_sets(width), "key long, size long, counts binary, shingles binary"), "ngram-full-sets")
 
-    # Copies of one text resemble it more than each other.  It has the fewest
-    # shingles of its own, so it is in the most blocks: compare each class with
-    # the one it meets that is in the most.
-    blocks_of = shared.groupBy("key").agg(F.count("*").alias("blocks"))
-    ranked = shared.join(blocks_of, "key").select("shingle", "key", F.struct("blocks", "key").alias("place"))
-    first = ranked.groupBy("shingle").agg(F.max("place").alias("pivot"))
-    pivots = ranked.join(first, "shingle").groupBy(F.col("key").alias("b")).agg(F.max("pivot").getField("key").alias("a"))
+    # Copies of one text resemble it more than each other.  Few of its shingles
+    # are its own, so compare each class with the one it meets that shares the
+    # largest part, among those of a size that can reach the threshold.
+    blocks_of = shared.groupBy("key").agg(F.count("*").alias("blocks")).join(classes, "key")
+    ranked = shared.join(blocks_of, "key").select("shingle", F.struct((F.col("blocks") / F.col("size")).alias("share"), "key", "size").alias("own"))
+    first = ranked.groupBy("shingle").agg(F.max("own").alias("pivot"))
+    fits = 100 * F.least("own.size", "pivot.size") >= percent * F.greatest("own.size", "pivot.size")
+    pivots = ranked.join(first, "shingle").where(fits).groupBy(F.col("own.key").alias("b")).agg(F.max("pivot").getField("key").alias("a"))
     links = _linked(pivots.where("a != b"), sets, percent)
     component = connected_components(links)
     placed = (shared.join(component.withColumnRenamed("node", "key"), "key", "left")
