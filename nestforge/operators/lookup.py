@@ -14,6 +14,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 
 def values_at(path: str) -> Column:
@@ -52,6 +53,25 @@ def index_entries(docs: DataFrame, path: str, id_field: str = "patientId") -> Da
     return exploded.where(F.col("value").isNotNull()).distinct()
 
 
+def path_schema(schema: StructType, path: str, id_field: str = "patientId") -> StructType:
+    """``schema`` reduced to ``id_field`` and the fields on ``path``.
+
+    Reading stored documents with it leaves all other columns untouched, also
+    the ones beside the path inside nested arrays.
+    """
+
+    def only(kind: DataType, names: list[str]) -> DataType:
+        if isinstance(kind, ArrayType):
+            return ArrayType(only(kind.elementType, names), kind.containsNull)
+        if not names:
+            return kind
+        field = kind[names[0]]
+        return StructType([StructField(field.name, only(field.dataType, names[1:]), field.nullable)])
+
+    own = only(schema, path.split(".")).fields
+    return StructType(own + [schema[id_field]] * (own[0].name != id_field))
+
+
 def sort_index(entries: DataFrame, partitions: int | None = None, id_field: str = "patientId") -> DataFrame:
     """Range-partition and sort index entries by value, then id.
 

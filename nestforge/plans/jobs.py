@@ -114,6 +114,27 @@ def time_order_violations(spark: SparkSession, folder: str) -> DataFrame:
     return P.time_order_violations(_frames(spark, folder, (C.ADMISSION, C.ICU_STAYS, C.D_DIAGNOSIS_ICD)))
 
 
+def note_stay_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return P.note_stay_mismatches(_frames(spark, folder, (C.NOTE_EVENTS, C.ICU_STAYS)))
+
+
+def patient_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return P.patient_id_conflicts(_frames(spark, folder, (C.PATIENTS,)))
+
+
+def document_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return P.document_size_distribution(_frames(spark, folder))
+
+
+def dictionary_key_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dictionary sorted by its compound key and read it back."""
+    dictionary = project(read_table(spark, folder, C.D_DIAGNOSIS_ICD), C.DICTIONARY_DOC)
+    require_unique(dictionary, list(C.DICTIONARY_KEY))
+    path = run_dir(spark, "dictionary_key_index")
+    M.write_dictionary(dictionary, path)
+    return spark.read.parquet(path)
+
+
 def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
     d = project(read_table(spark, folder, C.D_DIAGNOSIS_ICD), C.DICTIONARY_DOC)
     return key_duplicates(d, list(C.DICTIONARY_KEY))

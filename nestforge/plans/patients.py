@@ -234,10 +234,6 @@ def largest_documents(frames: dict[str, DataFrame], k: int = 100) -> DataFrame:
     return counts.where(F.col("elements") >= F.lit(top["m"]))
 
 
-# Codes whose estimated patient count is at most this are counted exactly.
-SMALL_COUNT = 1000
-
-
 def icd_code_counts(frames: dict[str, DataFrame], exact: bool = True) -> DataFrame:
     """Per non-NULL code in the documents: distinct patient ids holding it and
     diagnosis elements carrying it (repeated documents counted each time)."""
@@ -251,27 +247,13 @@ def icd_code_counts(frames: dict[str, DataFrame], exact: bool = True) -> DataFra
     x = x.join(pw, x["__pid"].eqNullSafe(pw["__wk"]), "inner")
     x = x.select("icd_code", "__pid", (F.col("__d") * F.col("__a") * F.col("__w")).alias("__n"))
     if not exact:
-        # A HyperLogLog++ sketch per code (1 % relative standard error)
-        # avoids shuffling (code, patient) pairs for large codes.  Its
-        # relative error is largest for small counts, where a single hash
-        # collision is already several percent, so codes whose estimate is
-        # at most SMALL_COUNT are counted exactly: their pairs are few.
-        est = x.groupBy("icd_code").agg(
-            F.approx_count_distinct("__pid", 0.01).alias("__est"),
+        # One sketch per code (2**14 registers, under 1 % standard error, and
+        # exact for a few patients) instead of shuffling (code, patient) pairs.
+        sketch = F.hll_sketch_estimate(F.hll_sketch_agg("__pid", F.lit(14)))
+        return x.groupBy(F.col("icd_code").alias("icdCode")).agg(
+            F.coalesce(sketch, F.lit(0)).cast("double").alias("patients_estimate"),
             F.sum("__n").cast("bigint").alias("diagnoses"),
         )
-        small = est.where(F.col("__est") <= F.lit(SMALL_COUNT)).select("icd_code")
-        exact_small = (
-            x.join(small, "icd_code", "left_semi")
-            .groupBy("icd_code", "__pid").agg(F.count(F.lit(1)).alias("__c"))
-            .groupBy("icd_code").agg(F.count("__pid").alias("__exact"))
-        )
-        joined = est.join(exact_small, "icd_code", "left")
-        return joined.select(
-            F.col("icd_code").alias("icdCode"),
-            F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("patients_estimate"),
-            "diagnoses",
-        )
     per_pat = x.groupBy("icd_code", "__pid").agg(F.sum("__n").alias("__n"))
     return per_pat.groupBy(F.col("icd_code").alias("icdCode")).agg(
         F.count("__pid").alias("patients"), F.sum("__n").cast("bigint").alias("diagnoses")
@@ -427,6 +409,52 @@ def oversize_documents(frames: dict[str, DataFrame], limit: int = DOCUMENT_LIMIT
     return document_sizes(frames).where(F.col("size_bytes") > F.lit(limit))
 
 
+def document_size_distribution(frames: dict[str, DataFrame]) -> DataFrame:
+    """Documents per size class, each class running from a power of two to the
+    next, with the largest document of the class (the smallest id if tied)."""
+    sized = document_sizes(frames).withColumn(
+        "min_bytes", F.expr("shiftleft(1L, length(bin(size_bytes)) - 1)"))
+    largest = F.max(F.struct("size_bytes", (-F.col("patientId")).alias("minus_id")))
+    return sized.groupBy("min_bytes").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("size_bytes").cast("bigint").alias("total_bytes"), largest.alias("top")
+    ).select("min_bytes", "documents", "total_bytes", F.col("top.size_bytes").alias("largest_bytes"),
+             (-F.col("top.minus_id")).alias("largest_patient_id"))
+
+
+# ------------------------------------------------- conflicts between source rows
+
+
+def note_stay_mismatches(frames: dict[str, DataFrame]) -> DataFrame:
+    """Notes whose ICU stay exists, but only for other admissions than the note's."""
+    stays = (
+        frames["icu_stays"].where(F.col("icu_stay_id").isNotNull()).groupBy("icu_stay_id")
+        .agg(F.array_sort(F.collect_set("admission_id")).alias("stay_admission_ids"))
+    )
+    notes = frames["note_events"].where("icu_stay_id IS NOT NULL AND admission_id IS NOT NULL")
+    return (
+        notes.select("note_id", "admission_id", "icu_stay_id").join(stays, "icu_stay_id")
+        .where(~F.array_contains("stay_admission_ids", F.col("admission_id")))
+        .select("note_id", "admission_id", "icu_stay_id", "stay_admission_ids")
+    )
+
+
+def patient_id_conflicts(frames: dict[str, DataFrame]) -> DataFrame:
+    """Every version of the patient ids whose rows disagree, with the number of
+    rows of each version and the names of the fields that differ."""
+    fields = ["date_of_birth", "dob_privacy", "gender", "life_status"]
+    versions = (
+        frames["patients"].where(F.col("patient_id").isNotNull())
+        .groupBy("patient_id", *fields).agg(F.count(F.lit(1)).alias("rows"))
+    )
+    # Values differ if two of them do, or if only some are NULL.
+    differs = [
+        F.when((F.min(c) != F.max(c)) | (F.count(c).between(1, F.count(F.lit(1)) - 1)), F.lit(c)) for c in fields
+    ]
+    conflicts = versions.groupBy("patient_id").agg(F.array_compact(F.array(*differs)).alias("differing_fields"))
+    return versions.join(conflicts.where(F.size("differing_fields") > 0), "patient_id").select(
+        "patient_id", *fields, "rows", "differing_fields")
+
+
 # ------------------------------------------------------------- time order
 
 # Tables with a start and an end that should not precede it: table, the
