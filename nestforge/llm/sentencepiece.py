@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Encoded words remembered per task.
+#: Encoded words, and pairs of pieces, remembered per task.
 REMEMBERED = 1 << 18
 
 
@@ -44,6 +44,12 @@ class Pieces:
         self.stable: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
         self.merged = {p for p in self.ids if len(p) > 1 and self.split(p)}
+        # How long the pieces are that end with three given characters, longest first.
+        ends: dict[str, set[int]] = {}
+        for p in self.merged:
+            if len(p) > 2:
+                ends.setdefault(p[-3:], {2}).add(len(p))
+        self.lengths = {end: sorted(found, reverse=True) for end, found in ends.items()}
 
     def split(self, piece: str) -> tuple[str, str] | None:
         """The two pieces whose merge makes ``piece``; None if merging never does."""
@@ -80,19 +86,22 @@ class Pieces:
                     latest, left, from_left = order[left], self.split(left)[1], True
                 else:
                     latest, right, from_left = order[right], self.split(right)[0], False
+            if len(self.stable) >= REMEMBERED:
+                self.stable.clear()
             self.stable[pair] = answer
+            return answer
         return self.stable[pair]
 
     def stream(self, text: str) -> Iterator[str]:
         """The pieces of ``text``, first to last."""
-        known, stable, longest = self.merged, self.stable, self.longest
+        known, stable, longest, lengths, two = self.merged, self.stable, self.longest, self.lengths, (2,)
         last: list[str] = []  # the piece that ends at each place after ``base``
         base = given = 0  # places dropped from the window, places handed out
         for end in range(1, len(text) + 1):
             piece = text[end - 1]
-            for start in range(max(base, end - longest), end - 1):
-                longer = text[start:end]
-                if longer in known:
+            for length in lengths.get(text[end - 3 : end], two) if end > 2 else two[: end - 1]:
+                start = end - length
+                if start >= base and (longer := text[start:end]) in known:
                     if start:
                         before = last[start - base - 1]
                         fits = stable.get((before, longer))
@@ -181,11 +190,11 @@ def encoded(text: str, model: str) -> Column:
 
 
 def decoded(ids: str, model: str) -> Column:
-    """The text of the id column ``ids``; a null stays null."""
+    """The text of the id column ``ids``; a null stays null, and null ids are left out."""
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         pieces = pieces_of(model)
-        return pa.array([None if x.as_py() is None else pieces.decode(x.as_py()) for x in lists], pa.string())
+        return pa.array([pieces.decode(x.values.drop_null().to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
 
     return decode(F.col(ids))
