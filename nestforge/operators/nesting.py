@@ -143,7 +143,12 @@ def nest(
     # collecting lists map-side would only repack every row into partial
     # buffers that the shuffle carries anyway.  The aggregation reuses the
     # partitioning, so this adds no exchange.
-    arrays = union.repartition(_KEY, _KEY_NULL).groupBy(_KEY, _KEY_NULL).agg(*aggs)
+    # Rows whose key no parent holds leave before it, so that a placeholder key
+    # on very many of them never becomes an array; the hash join looks keys up
+    # without sorting the child rows.
+    held = parent.select(*_null_free(parent[parent_key], key_type)).distinct().hint("shuffle_hash")
+    reached = union.repartition(_KEY, _KEY_NULL).join(held, [_KEY, _KEY_NULL], "left_semi")
+    arrays = reached.groupBy(_KEY, _KEY_NULL).agg(*aggs)
 
     keyed = parent.select(*[parent[c] for c in parent.columns], *_null_free(parent[parent_key], key_type))
     joined = keyed.join(arrays, [_KEY, _KEY_NULL], "left")

@@ -81,8 +81,11 @@ def orphans_with_reason(
     either here or in the reachable rows, exactly once.
     """
     flags = reach_flags(parent, parent_key, grand, up_key, null_safe)
-    cond = child[key].eqNullSafe(flags["__k"]) if null_safe else child[key] == flags["__k"]
-    joined = child.join(flags, cond, "left")
-    out = joined.where(F.coalesce(F.col("__reached"), F.lit(False)) == F.lit(False))
+    keyed = child.where(child[key].isNotNull())
+    joined = keyed.join(flags, keyed[key] == flags["__k"], "left").select(*[keyed[c] for c in child.columns], "__reached")
+    # All rows without a key have the same answer: one row at most, sent to them.
+    unkeyed, of_null = child.where(child[key].isNull()), F.broadcast(flags.where(F.col("__k").isNull() & F.lit(null_safe)))
+    settled = unkeyed.join(of_null, unkeyed[key].eqNullSafe(of_null["__k"]), "left").select(*[unkeyed[c] for c in child.columns], "__reached")
+    out = joined.unionByName(settled).where(~F.coalesce(F.col("__reached"), F.lit(False)))
     reason = F.when(F.col("__reached").isNull(), F.lit("no_parent")).otherwise(F.lit("orphan_parent"))
-    return out.select(*[child[c] for c in child.columns], reason.alias("reason"))
+    return out.select(*child.columns, reason.alias("reason"))

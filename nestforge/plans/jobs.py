@@ -441,17 +441,17 @@ def documents_roundtrip_check(spark: SparkSession, folder: str, target: str | No
 
 
 def stream_nest_notes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Stream note_events in, keep per-admission notes arrays, then give every
-    admission row its current array."""
+    """Stream note_events in, then give every admission row the array of all
+    its notes that have arrived."""
     import os
 
     from nestforge.streaming import documents as S
 
     root = root or run_dir(spark, "stream_notes")
     notes = S.table_stream(spark, os.path.join(folder, "note_events.parquet"), C.NOTE_EVENTS)
-    S.stream_notes_arrays(notes, f"{root}/arrays", f"{root}/checkpoint").awaitTermination()
+    S.stream_notes(notes, f"{root}/notes", f"{root}/checkpoint").awaitTermination()
     adm = read_table(spark, folder, C.ADMISSION)
-    return S.admissions_with_notes(adm, S.current_notes_arrays(spark, f"{root}/arrays"))
+    return S.admissions_with_notes(adm, S.landed_notes(spark, f"{root}/notes"))
 
 
 def stream_patient_documents(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

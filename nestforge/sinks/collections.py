@@ -67,9 +67,10 @@ def live_path(spark: SparkSession, target: str, part: str | None = None) -> str:
     return version_path(target, version, part)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet to a fresh folder (never overwriting)."""
-    df.write.mode("errorifexists").parquet(path)
+def write_parquet(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Write ``df`` as Parquet to a fresh folder (never overwriting), with at
+    most ``rows_per_file`` rows in a file unless that is 0."""
+    df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path)
 
 
 def read_collection(spark: SparkSession, target: str, part: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from nestforge.operators.lookup import find_equal, find_range, index_entries, values_at
+from nestforge.operators.nesting import Child, nest
 from nestforge.plans import clinical as C
 from nestforge.plans import migrate as M
 from nestforge.plans import patients as P
@@ -87,7 +88,7 @@ def test_narrowed_lookups_equal_scans_of_all_documents(spark):
         assert rows_of_spark(narrowed) == rows_of_spark(C.row_form(scanned))
 
 
-def test_indexed_lookup_pushes_ids_into_the_document_scan(spark, scratch):
+def test_indexed_lookup_by_code_equals_the_scan(spark, scratch):
     frames = odd(spark)
     target = os.path.join(scratch, "c")
     M.load_patients(spark, frames, target)
@@ -95,8 +96,6 @@ def test_indexed_lookup_pushes_ids_into_the_document_scan(spark, scratch):
     found = M.find_indexed(spark, target, "admissions.diagnoses.icdCode", lambda v: v == F.lit(code))
     scanned = C.row_form(find_equal(M.read_patients(spark, target), "admissions.diagnoses.icdCode", code))
     assert rows_of_spark(found) == rows_of_spark(scanned)
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [In(patientId" in plan or "PushedFilters: [IsNotNull(patientId), In(patientId" in plan
 
 
 def test_approximate_patient_counts_are_close(spark):
@@ -151,16 +150,36 @@ def test_index_files_hold_disjoint_sorted_value_ranges(spark, scratch):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
-def test_indexed_lookup_with_many_ids_joins(spark, scratch, monkeypatch):
-    frames = odd(spark)
-    target = os.path.join(scratch, "c")
-    M.load_patients(spark, frames, target, ("admissions.admitTime",))
+def test_indexed_lookup_of_few_notes_reads_few_files(spark, scratch):
+    frames = C.read_sources(spark, data_dir("sf0.01"), C.SOURCE_TABLES)
+    target, path = os.path.join(scratch, "c"), "admissions.notes.noteTime"
+    M.load_patients(spark, frames, target, (path,), documents_per_file=20)
+    lo = frames["note_events"].agg(F.min("note_time")).first()[0]
+    early = lambda v: v <= F.lit(lo)
+    stored = M.read_patients(spark, target)
+    expected = C.row_form(stored.where(F.exists(values_at(path), early)))
+    files = lambda df: {f for f in df.inputFiles() if f"/{M.PATIENTS}/" in f}
+    found = M.find_indexed(spark, target, path, early)
+    assert rows_of_spark(found) == rows_of_spark(expected)
+    assert 10 * len(files(found)) < len(files(stored))
+    assert M.find_indexed(spark, target, path, lambda v: v < F.lit(lo)).count() == 0
+
+
+def test_indexed_lookup_of_all_documents(spark, scratch):
     import datetime as dt
 
+    target, path = os.path.join(scratch, "c"), "admissions.admitTime"
+    M.load_patients(spark, odd(spark), target, (path,))
     lo, hi = dt.datetime(2015, 1, 1), dt.datetime(2025, 1, 2)
-    pushed = M.find_indexed(spark, target, "admissions.admitTime", lambda v: (v >= F.lit(lo)) & (v < F.lit(hi)))
-    monkeypatch.setattr(M, "MAX_PUSHED_IDS", 0)
-    joined = M.find_indexed(spark, target, "admissions.admitTime", lambda v: (v >= F.lit(lo)) & (v < F.lit(hi)))
-    assert "In(patientId" not in joined._jdf.queryExecution().executedPlan().toString()
-    assert rows_of_spark(pushed) == rows_of_spark(joined)
-    assert joined.count() == find_range(M.read_patients(spark, target), "admissions.admitTime", lo, hi).count()
+    found = M.find_indexed(spark, target, path, lambda v: (v >= F.lit(lo)) & (v < F.lit(hi)))
+    assert rows_of_spark(found) == rows_of_spark(C.row_form(find_range(M.read_patients(spark, target), path, lo, hi)))
+
+
+def test_rows_of_an_unheld_key_never_reach_the_arrays(spark):
+    """Many rows with a placeholder key that no parent holds are gone before arrays are collected."""
+    parent = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id long")
+    child = spark.range(5000).select(F.when(F.col("id") < 3, F.col("id")).otherwise(-1).alias("k"), "id")
+    nested = nest(parent, "id", [Child(child, "k", F.struct(child["id"]), "kids")])
+    assert sorted((r.id or 0, [k.id for k in r.kids]) for r in nested.collect()) == [(0, []), (1, [1]), (2, [2]), (2, [2])]
+    plan = nested._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list") < plan.index("Join LeftSemi")
