@@ -9,13 +9,14 @@ one component, and only pairs that were verified are linked.
    entered in the block of each of these shingles only.
 3. In every block all classes are compared with one of them.  That settles
    large groups of near copies at a cost that grows with their size.
-4. In blocks that still hold several components, the rest is searched with a
+4. In blocks that still hold several such groups, the rest is searched with a
    tree over count vectors: shingles are hashed into groups, and the groups'
    counts are a point.  The overlap of two sets is at most the sum of the
    smaller counts, and that of two tree nodes at most the sum of the smaller
    of their upper corners; this rules out most pairs at once.
-5. Pairs that survive are verified on the full sets, and all links are joined
-   into connected components.
+5. Pairs that survive are verified on the full sets, which are made anew from
+   the texts of these pairs only, and all links are joined into connected
+   components.
 """
 
 from __future__ import annotations
@@ -117,7 +118,7 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def _describe(width: int):
-    """Per text its id, set size and key; per slice its frequent shingles."""
+    """Per text its id, set size, key and count vector; per slice its frequent shingles."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,10 +128,11 @@ def _describe(width: int):
                 most = most[n[most] > 2]
                 frequent = [list(zip(shingles[most].view(np.int64).tolist(), n[most].tolist(), strict=True))] + [None] * (len(sets) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[first : first + len(sets)], pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                    [batch.column("doc_id")[first : first + len(sets)], batch.column("row")[first : first + len(sets)],
+                     pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                     pa.array([count_vector(s) for s in sets], pa.binary()),
                      pa.array(frequent, pa.list_(pa.struct([("shingle", pa.int64()), ("n", pa.int64())])))],
-                    ["doc_id", "n_shingles", "key", "frequent"])
+                    ["doc_id", "row", "n_shingles", "key", "counts", "frequent"])
 
     return describe
 
@@ -164,23 +166,30 @@ def _entries(width: int, percent: int, frequent: np.ndarray, rank: np.ndarray):
     return entries
 
 
-def count_vector(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32)
+def count_vector(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each group, in one byte each if all counts fit."""
+    counts = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+
+
+def count_matrix(vectors: list[bytes]) -> np.ndarray:
+    """The count vectors as rows of one matrix."""
+    return np.stack([np.frombuffer(v, np.uint8 if len(v) == GROUPS else np.uint32) for v in vectors]).astype(np.uint32)
 
 
 def _full_sets(width: int):
-    """Sets and count vectors of the texts that stand for their class."""
+    """The sets of the texts that stand for their class, once per task."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            wanted = batch.column("key").to_pylist()
+            keys = batch.column("key").to_pylist()
+            # A row that repeats gives its set once.
+            new = [i for i, k in enumerate(keys) if not (k in seen or seen.add(k))]
+            batch = batch.take(pa.array(new, pa.int64()))
             for first, sets in shingle_sets(batch.column("text"), width):
-                # Rows may share an id: only the text with the right set counts.
-                rows = [(k, s) for k, s in zip(wanted[first : first + len(sets)], sets, strict=True) if len(s) and set_key(s) == k]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in rows], pa.int64()), pa.array([len(s) for _, s in rows], pa.int64()),
-                     pa.array([count_vector(s).tobytes() for _, s in rows], pa.binary()), pa.array([s.tobytes() for _, s in rows], pa.binary())],
-                    ["key", "size", "counts", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column("key")[first : first + len(sets)], pa.array([s.tobytes() for s in sets], pa.binary())],
+                                                 ["key", "shingles"])
 
     return full
 
@@ -221,7 +230,7 @@ def near_pairs(a: Node, b: Node, points: np.ndarray, sizes: np.ndarray, percent:
 
 
 def _search(percent: int):
-    """Candidate pairs of different components in every block of a partition."""
+    """Candidate pairs of different groups in every block of a partition."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -229,17 +238,17 @@ def _search(percent: int):
 
         def pairs() -> Iterator[pa.RecordBatch]:
             block = pa.Table.from_batches(held)
-            keys, component = block.column("key").to_numpy(), block.column("component").to_numpy()
-            if (component == component[0]).all():
+            keys, group = block.column("key").to_numpy(), block.column("group").to_numpy()
+            if (group == group[0]).all():
                 return
             part, sizes = block.column("part").to_numpy(), block.column("size").to_numpy()
-            points = np.frombuffer(b"".join(block.column("counts").to_pylist()), np.uint32).reshape(len(keys), GROUPS)
+            points = count_matrix(block.column("counts").to_pylist())
             left = Node(np.flatnonzero(part == part.min()), points, sizes)
             right = Node(np.flatnonzero(part == part.max()), points, sizes) if part.min() != part.max() else left
             if current[1] != current[2] and left is right:
                 return  # only one of the two parts has rows here
             for i, j in near_pairs(left, right, points, sizes, percent):
-                apart = component[i] != component[j]
+                apart = group[i] != group[j]
                 a, b = keys[i[apart]], keys[j[apart]]
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -278,13 +287,16 @@ def _verify(percent: int):
     return verify
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, documents: DataFrame, classes: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs (a, b) of classes that reach the threshold, as edges (u, v)."""
     pairs = materialize(pairs, "ngram-pairs")
-    # Few pairs go to the sets; otherwise both are shuffled.
-    side = F.broadcast(pairs) if pairs.count() <= BROADCAST_ROWS else pairs
-    x = side.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a").select("a", "b", "x")
-    y = side.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "y")
+    # Few pairs go to the texts and sets; otherwise both are shuffled.
+    sent = F.broadcast if pairs.count() <= BROADCAST_ROWS else lambda df: df
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    rows = classes.join(sent(ends), "key").select("key", "row")
+    sets = materialize(documents.join(sent(rows), "row").select("key", "text").mapInArrow(_full_sets(width), "key long, shingles binary"), "ngram-full-sets")
+    x = sent(pairs).join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a").select("a", "b", "x")
+    y = sent(pairs).join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "y")
     return materialize(x.join(y, ["a", "b"]).mapInArrow(_verify(percent), "u long, v long"), "ngram-links")
 
 
@@ -302,8 +314,10 @@ def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> Da
     """
     spark: SparkSession = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Names a row even if ids are missing or repeat.
+    documents = documents.withColumn("row", F.xxhash64("doc_id", "text"))
     described = materialize(documents.mapInArrow(
-        _describe(width), "doc_id long, n_shingles long, key long, frequent array<struct<shingle: long, n: long>>"), "ngram-sets")
+        _describe(width), "doc_id long, row long, n_shingles long, key long, counts binary, frequent array<struct<shingle: long, n: long>>"), "ngram-sets")
     top = (described.select(F.explode("frequent").alias("f")).groupBy("f.shingle").agg(F.sum("f.n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect())
     frequent = np.array([r["shingle"] for r in top], np.int64).view(np.uint64)
@@ -314,37 +328,43 @@ def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> Da
 
     several = entries.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("shingle")
     shared = materialize(entries.join(several, "shingle").distinct(), "ngram-shared")
-    classes = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    wanted = classes.drop("size").join(shared.select("key").distinct(), "key", "left_semi")
-    sets = materialize(documents.join(wanted, "doc_id").select("key", "text").mapInArrow(
-        _full_sets(width), "key long, size long, counts binary, shingles binary"), "ngram-full-sets")
+    classes = materialize(described.where("key IS NOT NULL").groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.max("n_shingles").alias("size")), "ngram-classes")
 
     # Copies of one text resemble it more than each other.  Few of its shingles
     # are its own, so compare each class with the one it meets that shares the
     # largest part, among those of a size that can reach the threshold.
-    blocks_of = shared.groupBy("key").agg(F.count("*").alias("blocks")).join(classes, "key")
+    blocks_of = shared.groupBy("key").agg(F.count("*").alias("blocks")).join(classes.select("key", "size"), "key")
     ranked = shared.join(blocks_of, "key").select("shingle", F.struct((F.col("blocks") / F.col("size")).alias("share"), "key", "size").alias("own"))
     first = ranked.groupBy("shingle").agg(F.max("own").alias("pivot"))
     fits = 100 * F.least("own.size", "pivot.size") >= percent * F.greatest("own.size", "pivot.size")
     pivots = ranked.join(first, "shingle").where(fits).groupBy(F.col("own.key").alias("b")).agg(F.max("pivot").getField("key").alias("a"))
-    links = _linked(pivots.where("a != b"), sets, percent)
-    component = connected_components(links)
-    placed = (shared.join(component.withColumnRenamed("node", "key"), "key", "left")
-              .select("shingle", "key", F.coalesce("component", "key").alias("component")))
-    open_blocks = (placed.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b"),
+    links = _linked(pivots.where("a != b"), documents, classes, percent, width)
+    # Every class is linked to one other at most, which ranks higher.  Follow
+    # four such links; classes that then meet need no comparison.
+    group = links.select(F.col("v").alias("key"), F.col("u").alias("group"))
+    for _ in range(2):
+        further = group.select(F.col("key").alias("group"), F.col("group").alias("next"))
+        group = materialize(group.join(further, "group", "left").select("key", F.coalesce("next", "group").alias("group")), "ngram-groups")
+    placed = shared.join(group, "key", "left").select("shingle", "key", F.coalesce("group", "key").alias("group"))
+    open_blocks = (placed.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("b"),
                                                  F.ceil(F.count("*") / F.lit(PART_ROWS)).cast("int").alias("parts"))
                    .where("a != b").select("shingle", "parts"))
-    rows = (placed.join(open_blocks, "shingle").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    rows = materialize(placed.join(open_blocks, "shingle"), "ngram-open")
+    vectors = (described.join(rows.select("key").distinct(), "key", "left_semi")
+               .select("key", F.col("n_shingles").alias("size"), "counts").dropDuplicates(["key"]))
+    rows = (rows.withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .select("shingle", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "part", "key", "component")
-            .join(sets.select("key", "size", "counts"), "key"))
+            .select("shingle", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "part", "key", "group")
+            .join(vectors, "key"))
     blocks = ["shingle", "first", "second"]
     candidates = (rows.repartition(*blocks).sortWithinPartitions(*blocks).mapInArrow(_search(percent), "a long, b long").distinct())
-    component = connected_components(links.union(_linked(candidates, sets, percent)))
+    component = connected_components(group.union(_linked(candidates, documents, classes, percent, width)).toDF("u", "v"))
 
     grouped = (classes.join(component.withColumnRenamed("node", "key"), "key", "left")
                .select("key", "doc_id", F.coalesce("component", "key").alias("component")))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_class = grouped.join(smallest, "component").select("key", "component_id")
-    return described.join(by_class, "key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    # Texts without shingles stay out of the join: their key is null.
+    blank = described.where("key IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return described.join(by_class, "key").select("doc_id", "n_shingles", "component_id").union(blank)
