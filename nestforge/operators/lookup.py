@@ -79,12 +79,12 @@ def path_schema(schema: StructType, path: str, id_field: str = "patientId") -> S
     return StructType(own + [schema[id_field]] * (own[0].name != id_field))
 
 
-def sort_index(entries: DataFrame, partitions: int | None = None, id_field: str = "patientId") -> DataFrame:
+def sort_index(entries: DataFrame, id_field: str = "patientId") -> DataFrame:
     """Range-partition and sort index entries by value, then id.
 
     Partitioning on both columns splits a value held by many documents over
     several files; sorting inside each file keeps Parquet row-group min/max
     statistics tight, so an equality or range probe skips most row groups.
+    The number of files follows the size of the index.
     """
-    n = partitions or entries.sparkSession.sparkContext.defaultParallelism
-    return entries.repartitionByRange(n, "value", id_field).sortWithinPartitions("value", id_field)
+    return entries.repartitionByRange("value", id_field).sortWithinPartitions("value", id_field)

@@ -29,7 +29,7 @@ from nestforge.plans import clinical as C
 from nestforge.plans import migrate as M
 from nestforge.plans import patients as P
 from nestforge.session import run_dir
-from nestforge.sinks.collections import read_collection, replace_collection
+from nestforge.sinks.collections import new_version, read_collection, replace_collection
 from nestforge.sinks.export import write_json_lines
 from nestforge.sources.tables import read_table, schema_report
 
@@ -361,14 +361,14 @@ def migrate(spark: SparkSession, folder: str, target: str | None = None) -> Data
 
 
 def migrate_rerun(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Run the full refresh twice on one target; the second run's counts.
+    """Start the full refresh again after a run that stopped; the new run's counts.
 
-    The second run replaces the first's published version exactly as a
-    restart after a stop would: it stages a complete new version and
-    publishes it, whatever the first run left behind.
+    The first run ends with both collections written, but neither indexed nor
+    published.  The new run stages and publishes a complete version of its
+    own, and readers never open what the stopped run left behind.
     """
     target = target or run_dir(spark, "migrate")
-    M.migrate(spark, folder, target)
+    M.stage_collections(_frames(spark, folder, C.SOURCE_TABLES), target, new_version())
     return M.migrate(spark, folder, target)
 
 

@@ -1,66 +1,55 @@
 """Merge newly arrived admissions into a stored patients collection.
 
-Only the documents of patient ids named by the arrivals are rebuilt, from
-the source tables plus the arrivals (children that were stored before their
-admission arrived are picked up then).  Every other document is carried over
-as stored.  The merged collection is published as a new version, so readers
-never see a half-merged state, and the result equals a full rebuild.
-
-:func:`upsert_admissions` works on a plain collection and rewrites it whole;
-:func:`upsert_admissions_bucketed` works on a bucketed collection (see
-:mod:`nestforge.sinks.bucketed`) and rewrites only the buckets holding an
-affected patient id.
+The collection is a log of batches (see :mod:`nestforge.streaming.deltas`):
+the first holds all documents, and every merge adds one with the documents of
+the patient ids named by its arrivals, rebuilt from the source tables.
+Children that were stored before their admission arrived are picked up then.
+No other document is read or written.  Readers take the newest batch of each
+patient id, so the collection equals a full rebuild, and a batch shows only
+once it is complete.
+
+One writer at a time may merge into a collection.  Reading costs more as
+batches add up; :func:`compact` writes the current documents to a new folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nestforge.plans.clinical import patient_documents
 from nestforge.plans.patients import restrict_to_patients
-from nestforge.sinks.bucketed import update_buckets
-from nestforge.sinks.collections import read_collection, replace_collection
+from nestforge.streaming.deltas import committed, latest_per_key, read_batches, write_batch
+
+
+def start_collection(docs: DataFrame, target: str) -> None:
+    """Store ``docs`` as the first batch of a new collection at ``target``."""
+    if not write_batch(docs, target, 0):
+        raise FileExistsError(f"{target} already holds a collection")
 
 
-def merge_admissions(
-    stored: DataFrame, frames: dict[str, DataFrame], arrivals: DataFrame
-) -> DataFrame:
-    """The stored collection with the documents of the arrivals' patient ids
-    rebuilt.  ``frames`` are the sources the collection was built from
-    (children may already include rows of the arriving admissions)."""
-    affected = arrivals.select("patient_id").distinct()
-    full = dict(frames)
-    full["admission"] = frames["admission"].unionByName(arrivals)
-    rebuilt = patient_documents(restrict_to_patients(full, affected))
-    keys = affected.select(F.col("patient_id").alias("__pid"))
-    kept = stored.join(keys, stored["patientId"].eqNullSafe(keys["__pid"]), "left_anti")
-    return kept.unionByName(rebuilt)
+def upsert_admissions(spark: SparkSession, target: str, frames: dict[str, DataFrame], arrivals: DataFrame) -> int:
+    """Merge ``arrivals`` into the collection at ``target``; returns the number
+    of the batch written.
 
+    ``frames`` are the sources the collection was built from; their child
+    tables may already hold rows of the arriving admissions.
+    """
+    full = dict(frames, admission=frames["admission"].unionByName(arrivals))
+    rebuilt = patient_documents(restrict_to_patients(full, arrivals.select("patient_id").distinct()))
+    batch = max(committed(spark, target)) + 1
+    write_batch(rebuilt, target, batch)
+    return batch
 
-def upsert_admissions(
-    spark: SparkSession, target: str, frames: dict[str, DataFrame], arrivals: DataFrame
-) -> str:
-    """Merge ``arrivals`` into the collection at ``target`` and publish the
-    result; returns the new version."""
-    merged = merge_admissions(read_collection(spark, target), frames, arrivals)
-    return replace_collection(merged, target, cluster_by="patientId")
 
+def current_documents(spark: SparkSession, target: str) -> DataFrame:
+    """The collection at ``target`` in stored form."""
+    schema = spark.read.parquet(committed(spark, target)[0]).schema
+    return latest_per_key(read_batches(spark, target, schema), "patientId")
 
-def upsert_admissions_bucketed(
-    spark: SparkSession, target: str, frames: dict[str, DataFrame], arrivals: DataFrame
-) -> tuple[str, list[int]]:
-    """Merge ``arrivals`` into the bucketed collection at ``target``, writing
-    only the buckets of the affected patient ids; returns the new version
-    and the buckets rewritten."""
-    affected = arrivals.select(F.col("patient_id").alias("patientId")).distinct()
-    full = dict(frames)
-    full["admission"] = frames["admission"].unionByName(arrivals)
-    rebuilt = patient_documents(
-        restrict_to_patients(full, affected.select(F.col("patientId").alias("patient_id")))
-    )
 
-    def rebuild(kept: DataFrame) -> DataFrame:
-        return kept.unionByName(rebuilt)
+def compact(spark: SparkSession, target: str, new_target: str) -> None:
+    """Store the current documents of ``target`` as one batch at ``new_target``.
 
-    return update_buckets(spark, target, affected, rebuild)
+    ``target`` stays as it is, for readers that still use it.
+    """
+    start_collection(current_documents(spark, target), new_target)

@@ -60,6 +60,20 @@ def live_version(spark: SparkSession, target: str) -> str | None:
     return max(names) if names else None
 
 
+def unpublished_versions(spark: SparkSession, target: str) -> list[str]:
+    """Versions under ``target`` that no reader opens, oldest first.
+
+    They belong to runs that stopped or are still going; which of them may be
+    removed is for the operator to decide.
+    """
+
+    def names(folder: str) -> set[str]:
+        fs, path = _jvm_fs(spark, f"{target.rstrip('/')}/{folder}")
+        return {s.getPath().getName() for s in fs.listStatus(path)} if fs.exists(path) else set()
+
+    return sorted(names(VERSIONS) - names(COMMITS))
+
+
 def live_path(spark: SparkSession, target: str, part: str | None = None) -> str:
     version = live_version(spark, target)
     if version is None:

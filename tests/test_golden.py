@@ -11,6 +11,7 @@ from nestforge.operators.checks import DuplicateKeyError
 from nestforge.operators.lookup import find_range
 from nestforge.plans import clinical as C
 from nestforge.plans import migrate as M
+from nestforge.sinks.collections import read_collection, unpublished_versions
 from nestforge.sources.tables import SchemaError, apply_declared_schema
 from tests import golden as G
 
@@ -145,6 +146,30 @@ def test_run_twice_gives_the_same_collections(spark, scratch):
     assert M.read_dictionary(spark, target).count() == 2
 
 
+def test_new_run_after_stopped_ones(spark, scratch, monkeypatch):
+    target, clean = os.path.join(scratch, "target"), os.path.join(scratch, "clean")
+    M.migrate(spark, G.frames(spark), target)
+    changed = G.frames(spark, G.tables({"patients": lambda rows: rows[:1]}))
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    stages = ["write_dictionary", "write_patient_documents", "build_path_index", "publish"]
+    for n, stage in enumerate(stages, 1):
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(M, stage, stop)
+            M.migrate(spark, changed, target)
+        assert by_id(M.read_patients(spark, target)) == G.EXPECTED_PATIENTS
+        assert len(unpublished_versions(spark, target)) == n
+
+    assert M.migrate(spark, changed, target).collect() == M.migrate(spark, changed, clean).collect()
+    assert by_id(M.read_patients(spark, target)) == by_id(M.read_patients(spark, clean))
+    for path in M.INDEX_PATHS:
+        entries = [sorted(map(str, read_collection(spark, t, M.index_folder(path)).select("value", "patientId").collect())) for t in (target, clean)]
+        assert entries[0] == entries[1]
+    assert len(unpublished_versions(spark, target)) == len(stages)
+
+
 def test_all_tables_empty(spark, scratch):
     rows = {t: [] for t in G.INPUT}
     src = G.write_folder(spark, os.path.join(scratch, "src"), rows)
