@@ -137,7 +137,12 @@ def test_index_files_hold_disjoint_sorted_value_ranges(spark, scratch):
 
     frames = odd(spark)
     target = os.path.join(scratch, "c")
-    M.load_patients(spark, frames, target, ("admissions.diagnoses.icdCode",))
+    # So small an index would otherwise be one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        M.load_patients(spark, frames, target, ("admissions.diagnoses.icdCode",))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     folder = M.live_path(spark, target, M.index_folder("admissions.diagnoses.icdCode"))
     ranges = []
     for f in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
