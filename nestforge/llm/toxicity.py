@@ -1,15 +1,17 @@
 """Score texts by their nearest labelled examples.
 
-Texts and examples are TF-IDF vectors over character 5-grams that occur
-markedly more often in toxic examples than in others.  An inverted index over
-the examples holds, for each 5-gram and block of examples, the largest
-weight; blocks that cannot reach the nearest ones found so far are skipped,
-which leaves the result exact.  The nearest examples vote, weighted by
-their similarity, and are returned as evidence.
+Texts and examples are TF-IDF vectors over all character 5-grams of the
+examples.  A 5-gram weighs the more, the more unevenly the toxic and the other
+examples share it, so that a rare insult counts and common prose hardly does.
+An inverted index finds the nearest examples exactly: it first adds up the
+5-grams that weigh much, and the light ones only for examples that can still
+be among the nearest.  These vote, weighted by their similarity, and are
+returned as evidence.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,15 +24,9 @@ from nestforge.llm.letters import letter_runs
 
 #: Most labelled rows used of either label.  They are those with the smallest hashes of their ids.
 MAX_EXAMPLES = 4096
-MAX_TERMS = 1024
-#: A 5-gram is a term if its presence and toxicity are surely (chi-squared) and
-#: markedly (squared phi coefficient) associated, and its share among toxic
-#: examples is several times that among others.
-CHI_SQUARED = 20.0
-PHI_SQUARED = 0.01
-LIFT = 4.0
+#: A 5-gram is light if its squared weight is at most this for each example that has it.
+LIGHT = 0.0001
 NEIGHBOURS = 15
-BLOCK = 64
 EVIDENCE = 3
 #: Weight of the background share among the votes.
 DOUBT = 0.5
@@ -59,55 +55,80 @@ def _per_text(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 class Model(NamedTuple):
-    """Examples in blocks, and their postings term by term."""
+    """Examples, their postings term by term, and the light terms of each."""
 
     terms: np.ndarray  # sorted keys
-    idf: np.ndarray
+    factors: np.ndarray  # what a term's frequency in a text is multiplied by
     ids: np.ndarray  # the examples' doc_ids
     toxic: np.ndarray
     votes: np.ndarray  # how many labelled rows an example stands for
     postings: np.ndarray  # example numbers, ascending within a term
     weights: np.ndarray
-    bounds: np.ndarray  # [term, block]: where the block's postings begin
-    highest: np.ndarray  # [term, block]: the largest weight in the block
+    bounds: np.ndarray  # [term]: where its postings begin and end
+    light: np.ndarray  # a light term's number among these, -1 for the others
+    light_terms: np.ndarray  # such numbers, example by example
+    light_weights: np.ndarray
+    light_bounds: np.ndarray  # [example]: where its light terms begin and end
+    light_norms: np.ndarray  # the length of each example's vector of light terms
     background: float  # share of toxic rows among those without any term
 
 
-def _vector(keys: np.ndarray, terms: np.ndarray, idf: np.ndarray, maybe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _vector(keys: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """Term numbers and unit weights of a text's 5-grams."""
-    keys = keys[maybe[keys >> np.uint64(48)]]
-    if not len(terms) or not len(keys):
+    keys, n = np.unique(keys[keys > 0], return_counts=True)
+    if not len(model.terms) or not len(keys):
         return np.zeros(0, np.int64), np.zeros(0)
-    at = np.minimum(np.searchsorted(terms, keys), len(terms) - 1)
-    found, n = np.unique(at[terms[at] == keys], return_counts=True)
-    weight = (1 + np.log(n)) * idf[found]
-    return found, weight / np.sqrt((weight**2).sum()) if len(found) else weight
-
-
-def _possible(terms: np.ndarray) -> np.ndarray:
-    """Whether any term begins with given 16 bits."""
-    out = np.zeros(1 << 16, bool)
-    out[(terms >> np.uint64(48)).astype(np.int64)] = True
-    return out
-
-
-def build_index(examples: list[tuple[int, int, float, np.ndarray, np.ndarray]], terms: np.ndarray, idf: np.ndarray,
-                background: float) -> Model:
-    """Index examples given as (doc_id, toxic, votes, term numbers, weights)."""
-    # Examples whose heaviest term is the same share blocks, so that fewer blocks match.
-    examples = sorted(examples, key=lambda e: (int(e[3][np.argmax(e[4])]), e[1], e[0]))
-    n, blocks = len(examples), -(-len(examples) // BLOCK)
-    example = np.repeat(np.arange(n), [len(e[3]) for e in examples])
-    term = np.concatenate([e[3] for e in examples]) if n else np.zeros(0, np.int64)
-    weight = np.concatenate([e[4] for e in examples]) if n else np.zeros(0)
-    order = np.lexsort((example, term))
-    example, term, weight = example[order], term[order], weight[order]
-    place = term * (blocks + 1) + example // BLOCK
-    bounds = np.searchsorted(place, np.arange(len(terms) * (blocks + 1))).reshape(len(terms), blocks + 1)
-    highest = np.zeros((len(terms), blocks + 1))
-    np.maximum.at(highest.reshape(-1), place, weight)
-    return Model(terms, idf, np.array([e[0] for e in examples], np.int64), np.array([e[1] for e in examples], np.int64),
-                 np.array([e[2] for e in examples]), example, weight, bounds, highest[:, :blocks], background)
+    at = np.minimum(np.searchsorted(model.terms, keys), len(model.terms) - 1)
+    known = model.terms[at] == keys
+    found = at[known]
+    weight = (1 + np.log(n[known])) * model.factors[found]
+    length = np.sqrt((weight**2).sum())
+    return (found, weight / length) if length else (found[:0], weight[:0])
+
+
+def _bounds(owners: np.ndarray, n: int) -> np.ndarray:
+    """Where the entries of each of ``n`` owners begin and end in sorted ``owners``."""
+    ends = np.cumsum(np.bincount(owners, minlength=n))
+    return np.stack([np.concatenate([[0], ends[:-1]]), ends], axis=1) if n else np.zeros((0, 2), np.int64)
+
+
+def build_index(examples: list[tuple[int, int, float, np.ndarray, np.ndarray]], background: float = 0.0) -> Model:
+    """Index examples given as (doc_id, toxic, votes, distinct keys, how often each occurs)."""
+    examples = sorted(examples, key=lambda e: (e[1], e[0]))
+    n = len(examples)
+    ids, toxic = (np.array([e[i] for e in examples], np.int64) for i in (0, 1))
+    votes = np.array([e[2] for e in examples], float)
+    example = np.repeat(np.arange(n, dtype=np.int32), [len(e[3]) for e in examples])
+    terms, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *(e[3] for e in examples)]), return_inverse=True)
+    term = term.astype(np.int32)
+    having = np.bincount(term, minlength=len(terms))
+    one = np.bincount(term[toxic[example] == 1], minlength=len(terms))
+    # How much likelier a term is under one label than under the other, as a logarithm.
+    lean = np.log((one + 0.5) / (toxic.sum() + 1)) - np.log((having - one + 0.5) / (n - toxic.sum() + 1))
+    factors = (np.log((n + 1) / (having + 1)) + 1) * np.abs(lean)
+    weight = (1 + np.log(np.concatenate([np.zeros(0), *(e[4] for e in examples)]))) * factors[term]
+    length = np.sqrt(np.bincount(example, weight**2, minlength=n))
+    weight = (weight / np.maximum(length, 1e-300)[example]).astype(np.float32)
+    is_light = factors**2 <= LIGHT * having
+    light = np.where(is_light, np.cumsum(is_light) - 1, -1).astype(np.int32)
+    own = is_light[term]
+    order = np.argsort(term, kind="stable")
+    return Model(terms, factors, ids, toxic, votes, example[order], weight[order], _bounds(term, len(terms)),
+                 light, light[term[own]], weight[own], _bounds(example[own], n),
+                 np.sqrt(np.bincount(example[own], weight[own].astype(float) ** 2, minlength=n)), background)
+
+
+def _joined(values: np.ndarray, bounds: list[list[int]]) -> np.ndarray:
+    """The parts of ``values`` within each of ``bounds``, one after another."""
+    return np.concatenate([values[:0], *[values[a:b] for a, b in bounds]])
+
+
+def _summed(model: Model, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What ``terms`` add to the cosine of every example."""
+    bounds = model.bounds[terms]
+    parts = bounds.tolist()
+    own = _joined(model.weights, parts) * np.repeat(weights, bounds[:, 1] - bounds[:, 0])
+    return np.bincount(_joined(model.postings, parts), own, minlength=len(model.ids))
 
 
 def nearest(model: Model, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
@@ -116,22 +137,26 @@ def nearest(model: Model, terms: np.ndarray, weights: np.ndarray, k: int = NEIGH
     Ties go to the example that comes first; those without a common term are
     left out.
     """
-    reach = weights @ model.highest[terms]
-    scores = np.zeros(len(model.ids))
-    floor, seen = 0.0, 0
-    order = np.argsort(-reach, kind="stable")
-    for step, block in enumerate(order):
-        if reach[block] <= 0 or reach[block] < floor - 1e-9:
-            break
-        for t, w in zip(terms, weights, strict=True):
-            a, b = model.bounds[t, block], model.bounds[t, block + 1]
-            scores[model.postings[a:b]] += w * model.weights[a:b]
-        seen += 1
-        if seen * BLOCK >= k and (step < 4 or step % 4 == 0) and len(scores) > k:
-            floor = np.partition(scores, len(scores) - k)[len(scores) - k]
-    best = np.lexsort((np.arange(len(scores)), -scores.round(12)))[:k]
-    best = best[scores[best] > 0]
-    return best, scores[best]
+    number = model.light[terms]
+    light = number >= 0
+    scores = _summed(model, terms[~light], weights[~light])
+    floor = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else 0.0
+    # Light terms add at most the product of both vectors' lengths.
+    reach = scores + np.sqrt((weights[light] ** 2).sum()) * model.light_norms
+    maybe = np.flatnonzero(reach >= floor - 1e-6)
+    bounds = model.light_bounds[maybe]
+    n = bounds[:, 1] - bounds[:, 0]
+    if n.sum() < np.diff(model.bounds[terms[light]]).sum():
+        text = np.zeros(model.light.max() + 1)
+        text[number[light]] = weights[light]
+        parts = bounds.tolist()
+        own = _joined(model.light_weights, parts) * text[_joined(model.light_terms, parts)]
+        found = scores[maybe] + np.bincount(np.repeat(np.arange(len(maybe)), n), own, minlength=len(maybe))
+    else:
+        found = (scores + _summed(model, terms[light], weights[light]))[maybe]
+    best = np.lexsort((maybe, -found.round(12)))[:k]
+    best = best[found[best] > 0]
+    return maybe[best], found[best]
 
 
 def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Model:
@@ -146,58 +171,24 @@ def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
     # Two bounded samples: small enough for every task whatever the table's size.
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").dropDuplicates(["doc_id"])
     sample = sample.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text")
-    sample = sample.persist()
-    try:
-        used = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-        if len(used) < 2:
-            return build_index([], np.zeros(0, np.uint64), np.zeros(0), float(1 in used))
-        counts = (sample.mapInArrow(_presence, "term long, toxic int, n long").groupBy("term")
-                  .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"),
-                       F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b")))
-        # Chi-squared of the 2 x 2 table (term present or not, toxic or not).
-        one, zero = float(used[1]), float(used[0])
-        a, b = F.col("a").cast("double"), F.col("b").cast("double")
-        cross = a * (zero - b) - b * (one - a)
-        chi = (one + zero) * cross * cross / (one * zero * (a + b) * (one + zero - a - b + 1e-9))
-        top = (counts.where((a / one >= LIFT * b / zero) & (chi >= max(CHI_SQUARED, PHI_SQUARED * (one + zero)))).orderBy(chi.desc(), "term").limit(MAX_TERMS)
-               .select("term", (a + b).alias("df")).collect())
-        pairs = sorted((r["term"] & (2**64 - 1), r["df"]) for r in top)
-        terms = np.array([p[0] for p in pairs], np.uint64)
-        idf = np.log((one + zero + 1) / (np.array([p[1] for p in pairs], float) + 1)) + 1
-        share = {t: totals[t] / used[t] for t in used}
-        rows = sample.mapInArrow(_vectors(terms, idf), "doc_id long, toxic int, terms array<long>, weights array<double>").collect()
-    finally:
-        sample.unpersist()
-    blank = {t: share[t] * sum(r["toxic"] == t and not r["terms"] for r in rows) for t in used}
-    examples = [(r["doc_id"], r["toxic"], share[r["toxic"]], np.array(r["terms"], np.int64), np.array(r["weights"]))
-                for r in rows if r["terms"]]
-    return build_index(examples, terms, idf, blank[1] / (blank[0] + blank[1]) if sum(blank.values()) else 0.0)
-
-
-def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples of either label each 5-gram occurs."""
+    rows = sample.mapInArrow(_counted, "doc_id long, toxic int, keys binary, n binary").collect()
+    used = Counter(r["toxic"] for r in rows)
+    if len(used) < 2:
+        return build_index([], float(1 in used))
+    share = {t: totals[t] / used[t] for t in used}
+    blank = {t: share[t] * sum(r["toxic"] == t and not r["keys"] for r in rows) for t in used}
+    examples = [(r["doc_id"], r["toxic"], share[r["toxic"]], np.frombuffer(r["keys"], "<u8"), np.frombuffer(r["n"], "<u4"))
+                for r in rows if r["keys"]]
+    return build_index(examples, blank[1] / (blank[0] + blank[1]) if sum(blank.values()) else 0.0)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct 5-grams of each example and how often each occurs, as little-endian numbers."""
     for batch in batches:
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        own: dict[int, list[np.ndarray]] = {0: [], 1: []}
-        for label, keys in zip(toxic, _per_text(batch.column("text")), strict=True):
-            own[int(label)].append(np.unique(keys[keys > 0]))
-        for label, parts in own.items():
-            if parts:
-                keys, n = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), label, np.int32)), pa.array(n)], ["term", "toxic", "n"])
-
-
-def _vectors(terms: np.ndarray, idf: np.ndarray):
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maybe = _possible(terms)
-        for batch in batches:
-            found = [_vector(keys, terms, idf, maybe) for keys in _per_text(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"), pa.array([f[0].tolist() for f in found], pa.list_(pa.int64())),
-                 pa.array([f[1].tolist() for f in found], pa.list_(pa.float64()))], ["doc_id", "toxic", "terms", "weights"])
-
-    return vectors
+        found = [np.unique(keys[keys > 0], return_counts=True) for keys in _per_text(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("toxic"), pa.array([f[0].astype("<u8").tobytes() for f in found], pa.binary()),
+             pa.array([f[1].astype("<u4").tobytes() for f in found], pa.binary())], ["doc_id", "toxic", "keys", "n"])
 
 
 def vote(model: Model, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[dict]]:
@@ -224,8 +215,7 @@ def toxicity_of(text: str, model: Model) -> Column:
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>")
     def score(texts: pa.Array) -> pa.Array:
-        maybe = _possible(model.terms)
-        votes = [vote(model, *_vector(keys, model.terms, model.idf, maybe)) for keys in _per_text(texts)]
+        votes = [vote(model, *_vector(keys, model)) for keys in _per_text(texts)]
         return pa.StructArray.from_arrays([pa.array([v[0] for v in votes], pa.float64()), pa.array([v[1] for v in votes], evidence)],
                                           ["score", "evidence"])
 
