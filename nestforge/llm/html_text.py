@@ -37,7 +37,27 @@ MARKED = frozenset(
     "consent contentinfo cookie cookies discussion disqus footer header masthead menu menubar modal nav navbar navigation "
     "newsletter notice notices popup promo promoted promotion related replies respond search share sharing sidebar sidebars "
     "social sponsor sponsored subscribe toolbar widget widgets".split())
+#: Whole class names that mark an element as something else than content even within an article.
+#: Others, and ids, may well name a part or a topic of the article there.
+CLEARLY_MARKED = frozenset(
+    "ad ads advert adverts advertisement advertisements ad-banner ad-container ad-slot ad-unit ad-wrapper breadcrumb breadcrumbs "
+    "comment comments cookie-banner cookie-notice nav navbar newsletter newsletter-signup popup promo promoted related-articles "
+    "related-posts share share-buttons sharing sidebar social-share sponsor sponsored subscribe".split())
+CLEAR_ROLES = frozenset("banner complementary contentinfo menu menubar navigation search toolbar".split())
 WORD = re.compile(r"[a-z]+")
+#: Elements that end where one of the given elements begins, unless a container lies between.
+ENDS_AT = {
+    "p": BLOCKS - frozenset("body caption dd dt head html legend li tbody td tfoot th thead title tr".split()) | {"hgroup", "search"},
+    "li": frozenset(["li"]),
+    **dict.fromkeys(("dt", "dd"), frozenset(["dt", "dd"])),
+    **dict.fromkeys(("td", "th"), frozenset("td th tr tbody tfoot thead".split())),
+    "tr": frozenset("tr tbody tfoot thead".split()),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), frozenset("tbody tfoot thead".split())),
+    "option": frozenset(["option", "optgroup"]),
+}
+TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+#: Tags inside these do not end elements around them.
+CLOSED = frozenset("button caption object td template th".split())
 SIGMA = 1.0
 
 
@@ -49,8 +69,8 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.skipped: str | None = None  # the element whose text is skipped
-        self.depth = 0
+        self.open: list[str] = []  # the elements around the current place
+        self.skipped: int | None = None  # the place in ``open`` of the element whose text is skipped
         self.regions: list[tuple[str, int]] = [("body", 0)]
         self.made = 0
 
@@ -64,15 +84,49 @@ class _Lines(HTMLParser):
     def _inside(self) -> bool:
         return any(tag in ("article", "main") for tag, _ in self.regions)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        words = {w for k, v in attrs if v and k in ("class", "id", "role") for w in WORD.findall(v.lower())}
-        marked = bool(words & MARKED)
-        if self.skipped:
-            # An element left open ends where the article begins.
-            if not (tag in ("article", "main") and not marked and not self._inside() and self.skipped not in ("article", "main")):
-                self.depth += tag == self.skipped
-                return
+    def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        named = {k: v.lower() for k, v in attrs if v and k in ("class", "id", "role")}
+        if self._inside() or tag in ("article", "main"):
+            return bool(CLEARLY_MARKED & {*named.get("class", "").split()} or CLEAR_ROLES & {*named.get("role", "").split()})
+        return any(w in MARKED for v in named.values() for w in WORD.findall(v))
+
+    def _cut(self, place: int) -> None:
+        """End the element at ``place`` in ``open`` and all within it."""
+        del self.open[place:]
+        if self.skipped is not None and self.skipped >= place:
             self.skipped = None
+
+    def _end_implied(self, tag: str) -> None:
+        """End the elements that HTML lets go unclosed before ``tag``."""
+        for place in range(len(self.open) - 1, -1, -1):
+            around = self.open[place]
+            if tag in ENDS_AT.get(around, ()):
+                self._cut(place)
+            elif around in CLOSED and tag not in TABLE_PARTS or around in ("table", "ul", "ol", "dl", "select"):
+                break
+            elif around in BLOCKS and around not in ENDS_AT and around not in ("div", "address"):
+                break
+
+    def _place_of(self, tag: str) -> int | None:
+        """The place in ``open`` of the element that an end tag ends."""
+        for place in range(len(self.open) - 1, -1, -1):
+            around = self.open[place]
+            if around == tag:
+                return place
+            if around == "table" if tag in TABLE_PARTS else around in CLOSED or tag not in BLOCKS | NEVER and around in BLOCKS:
+                return None
+        return None
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_implied(tag)
+        marked = self._marked(tag, attrs)
+        # An element left open ends where the article begins.
+        if self.skipped is not None and tag in ("article", "main") and not marked and not self._inside() and self.open[self.skipped] not in ("article", "main"):
+            self._cut(self.skipped)
+        if tag not in VOID:
+            self.open.append(tag)
+        if self.skipped is not None:
+            return
         if tag in BLOCKS:
             self._end_block()
         self.tags += 1
@@ -81,7 +135,7 @@ class _Lines(HTMLParser):
         skip = tag in NEVER or tag == "header" and not self._inside() or marked and tag not in ("html", "body")
         if skip and tag not in VOID:
             self._end_block()
-            self.skipped, self.depth = tag, 1
+            self.skipped = len(self.open) - 1
         elif tag in REGIONS:
             # Within an article, inner containers belong to its region.
             self.made += not self._inside()
@@ -90,16 +144,15 @@ class _Lines(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             self.handle_starttag(tag, attrs)
-        elif not self.skipped:
+        elif self.skipped is None:
             self.handle_starttag(tag, attrs)
-            if self.skipped != tag:
-                self.handle_endtag(tag)
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = None
+        place, skipped = self._place_of(tag), self.skipped
+        if place is not None:
+            self._cut(place)
+        if self.skipped is not None or skipped is not None and place == skipped:
             return
         if tag in BLOCKS:
             self._end_block()
@@ -109,7 +162,7 @@ class _Lines(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if self.skipped is None:
             self.parts.append(data)
 
     def close(self) -> None:
