@@ -21,6 +21,7 @@ import base64
 import json
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -41,9 +42,11 @@ def byte_level_encoder(path: str):
     """An encoder with the ids of the byte-level BPE tokenizer file ``path``.
 
     The vocabulary is read from the tokenizer's JSON file and run by tiktoken,
-    which gives the same ids several times faster.
+    which gives the same ids several times faster.  Texts that tiktoken refuses,
+    such as those with a very long run of spaces, are encoded by tokenizers.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
@@ -54,7 +57,15 @@ def byte_level_encoder(path: str):
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding(name=base64.b32encode(path.encode()).decode(), pat_str=SPLIT,
                                  mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    whole = cache(lambda: Tokenizer.from_file(path))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(whole().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 class Run(NamedTuple):
