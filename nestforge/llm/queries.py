@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestforge.llm import embedding_dedup, html_text, language, ngram_join, packing, secrets, sentencepiece, topk, toxicity, warc
+from nestforge.llm import (
+    clustering,
+    embedding_dedup,
+    html_text,
+    language,
+    lexical_search,
+    ngram_join,
+    packing,
+    quality,
+    secrets,
+    sentencepiece,
+    topk,
+    toxicity,
+    warc,
+)
 from nestforge.session import ship_package
 
 
@@ -99,3 +113,25 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     model = _tokenizer("piece_bpe_32k.model")
     ids = _table(spark, folder, "documents").select("doc_id", "text", sentencepiece.encoded("text", model).alias("ids"))
     return ids.select("doc_id", "ids", (sentencepiece.decoded("ids", model) == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document.
+
+    Documents whose id has a CRC-32 of 0 modulo 5 are held out from learning.
+    """
+    held_out = _remainder("doc_id", 5) == 0
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return quality.score_quality(_table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors of 64 components grouped around 16 centroids."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return clustering.centroid_clusters(vectors, k=16, rounds=3).withColumnRenamed("id", "vec_id")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match every benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
