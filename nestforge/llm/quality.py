@@ -223,7 +223,7 @@ def learn(measured: DataFrame, labels: DataFrame, seed: int = 1) -> Model | None
                     draw.normal(size=(len(scale), FEATURES)) / WIDTH, draw.uniform(0, 2 * np.pi, FEATURES))
     equation = "fold long, row long, sums binary"
     summed = known.mapInArrow(_equations(kernel), equation).repartition("row").mapInArrow(_added, equation)
-    fits = {r["fold"]: np.frombuffer(r["weights"]) for r in summed.coalesce(1).mapInArrow(_solved, "fold long, weights binary").collect()}
+    fits = {r["fold"]: np.frombuffer(r["weights"]) for r in summed.repartition(1).mapInArrow(_solved, "fold long, weights binary").collect()}
     counted = (known.mapInArrow(_counted(kernel, fits), "step long, positive long, rows long")
                .groupBy("step").agg(F.sum("positive").alias("positive"), F.sum("rows").alias("rows")).collect())
     total = np.zeros((round(2 / STEP) + 1, 2))
