@@ -3,9 +3,9 @@
 A path such as ``admissions.diagnoses.icdCode`` passes through arrays.  The
 scan lookups test every document with higher-order functions (``exists``),
 which read only the fields on the path from columnar storage.  A path index
-is a table of distinct ``(value, patientId)`` pairs stored sorted by value,
-with the files that hold the documents.  So a lookup by value reads only the
-row groups whose statistics admit it, then only the document files it names.
+is a table of distinct ``(value, patientId)`` pairs stored sorted by value.  So
+a lookup by value reads only the row groups whose statistics admit it, then
+only the parts of the collection that may hold the documents it names.
 """
 
 from __future__ import annotations
@@ -53,13 +53,6 @@ def index_entries(docs: DataFrame, path: str, id_field: str = "patientId") -> Da
     return exploded.where(F.col("value").isNotNull()).distinct()
 
 
-def located_entries(stored: DataFrame, path: str, id_field: str = "patientId") -> DataFrame:
-    """:func:`index_entries` of a stored collection, with the names of the
-    files that hold each entry's documents in ``files``."""
-    exploded = stored.select(F.explode(values_at(path)).alias("value"), F.col(id_field), F.col("_metadata.file_name").alias("file"))
-    return exploded.where(F.col("value").isNotNull()).groupBy("value", id_field).agg(F.collect_set("file").alias("files"))
-
-
 def path_schema(schema: StructType, path: str, id_field: str = "patientId") -> StructType:
     """``schema`` reduced to ``id_field`` and the fields on ``path``.
 

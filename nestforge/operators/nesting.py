@@ -144,10 +144,11 @@ def nest(
     # buffers that the shuffle carries anyway.  The aggregation reuses the
     # partitioning, so this adds no exchange.
     # Rows whose key no parent holds leave before it, so that a placeholder key
-    # on very many of them never becomes an array; the hash join looks keys up
-    # without sorting the child rows.
-    held = parent.select(*_null_free(parent[parent_key], key_type)).distinct().hint("shuffle_hash")
-    reached = union.repartition(_KEY, _KEY_NULL).join(held, [_KEY, _KEY_NULL], "left_semi")
+    # on very many of them never becomes an array.  An inner join does that: a
+    # semi join would be moved below the union, and so read and shuffle the
+    # parent keys again for every child table.
+    held = parent.select(*_null_free(parent[parent_key], key_type)).distinct()
+    reached = union.repartition(_KEY, _KEY_NULL).join(held, [_KEY, _KEY_NULL])
     arrays = reached.groupBy(_KEY, _KEY_NULL).agg(*aggs)
 
     keyed = parent.select(*[parent[c] for c in parent.columns], *_null_free(parent[parent_key], key_type))

@@ -12,9 +12,12 @@ become ``CareUnit`` and ``WardId`` fields, which no snake-to-camel rule gives.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nestforge.operators.nesting import nest_entity
 from nestforge.operators.projection import project
@@ -47,6 +50,8 @@ ADMISSION = Table(
     ),
     identifier="admission_id",
 )
+#: The admission table as a later full export hands it over.
+ADMISSION_LATER = replace(ADMISSION, name="admission_later")
 ICU_STAYS = Table(
     "icu_stays",
     (
@@ -192,6 +197,11 @@ def patient_documents(frames: dict[str, DataFrame], *, sort: bool = True) -> Dat
     return nest_entity(PATIENT_DOC, frames, sort=sort)
 
 
+def document_schema(spark: SparkSession) -> StructType:
+    """Schema of stored-form patient documents (analysis only, no data read)."""
+    return patient_documents({t.name: spark.createDataFrame([], t.ddl) for t in DOCUMENT_TABLES}).schema
+
+
 PATIENT_DOC_WITH_ID = Entity(PATIENTS, (Field("_id", "_id"),) + PATIENT_DOC.fields, PATIENT_DOC.children)
 
 

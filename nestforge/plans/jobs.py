@@ -28,6 +28,7 @@ from nestforge.operators.projection import field_columns, project
 from nestforge.plans import clinical as C
 from nestforge.plans import migrate as M
 from nestforge.plans import patients as P
+from nestforge.plans import refresh as R
 from nestforge.session import run_dir
 from nestforge.sinks.collections import new_version, read_collection, replace_collection
 from nestforge.sinks.export import write_json_lines
@@ -372,6 +373,22 @@ def migrate_rerun(spark: SparkSession, folder: str, target: str | None = None) -
     return M.migrate(spark, folder, target)
 
 
+def later_export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The patients whose documents a later export of the admissions would
+    change, with the admissions added, withdrawn and changed."""
+    return R.export_changes(_frames(spark, folder, (C.PATIENTS, C.ADMISSION)), read_table(spark, folder, C.ADMISSION_LATER))
+
+
+def refresh_from_later_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load and index the patient documents, then bring them up to date with the
+    later export of the admissions; the collection in row form."""
+    target = target or run_dir(spark, "patients")
+    frames = _frames(spark, folder)
+    M.load_patients(spark, frames, target)
+    R.refresh_admissions(spark, target, dict(frames, admission=read_table(spark, folder, C.ADMISSION_LATER)))
+    return C.row_form(M.read_patients(spark, target))
+
+
 def build_indexes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load both collections, then build the five path indexes on the written
     patients and verify the dictionary's compound key; entries per index."""
@@ -417,7 +434,8 @@ def write_documents_jsonl(spark: SparkSession, folder: str, target: str | None =
 
 def written_count(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     target = target or run_dir(spark, "collection")
-    n = M.write_patient_documents(C.patient_documents(_frames(spark, folder)), target)
+    frames = _frames(spark, folder)
+    n = M.write_patient_documents(C.patient_documents(frames), target, frames["patients"].count())
     return spark.createDataFrame([("patients", n)], "collection string, documents bigint")
 
 

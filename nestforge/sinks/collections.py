@@ -11,6 +11,9 @@ part-way leaves an unpublished version folder that no reader ever opens; a
 rerun stages and publishes a fresh one.  Several collections (and their
 index tables) can share one version so that they change together.
 
+A version may hold only what changed since another one, which it then follows;
+:func:`layers` lists the versions that together make up the live content.
+
 Old versions are kept: retention is left to the operator, because this
 module never deletes a path it did not create in the same run.
 """
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 VERSIONS = "_versions"
 COMMITS = "_commits"
+FOLLOWS = "_follows"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -42,8 +46,13 @@ def version_path(target: str, version: str, part: str | None = None) -> str:
     return f"{base}/{part}" if part else base
 
 
-def publish(spark: SparkSession, target: str, version: str) -> None:
-    """Make ``version`` the live content of ``target``."""
+def publish(spark: SparkSession, target: str, version: str, follows: str | None = None) -> None:
+    """Make ``version`` the live content of ``target``, on top of the version it
+    ``follows`` if it names one."""
+    if follows:
+        fs, link = _jvm_fs(spark, f"{version_path(target, version)}/{FOLLOWS}/{follows}")
+        fs.mkdirs(link.getParent())
+        fs.createNewFile(link)
     fs, marker = _jvm_fs(spark, f"{target.rstrip('/')}/{COMMITS}/{version}")
     fs.mkdirs(marker.getParent())
     if not fs.createNewFile(marker):
@@ -74,17 +83,39 @@ def unpublished_versions(spark: SparkSession, target: str) -> list[str]:
     return sorted(names(VERSIONS) - names(COMMITS))
 
 
+def layers(spark: SparkSession, target: str) -> list[str]:
+    """The live version of ``target``, then the one it follows, and so on."""
+    found, version = [], live_version(spark, target)
+    while version is not None:
+        found.append(version)
+        fs, link = _jvm_fs(spark, f"{version_path(target, version)}/{FOLLOWS}")
+        version = fs.listStatus(link)[0].getPath().getName() if fs.exists(link) else None
+    return found
+
+
+def has_part(spark: SparkSession, target: str, part: str) -> bool:
+    """Whether the live content of ``target`` holds ``part``."""
+    fs, path = _jvm_fs(spark, live_path(spark, target, part))
+    return fs.exists(path)
+
+
 def live_path(spark: SparkSession, target: str, part: str | None = None) -> str:
-    version = live_version(spark, target)
-    if version is None:
+    """Where the live content of ``target`` lies; a ``part`` that the live version
+    did not write anew is found in the one it follows."""
+    found = layers(spark, target)
+    if not found:
         raise FileNotFoundError(f"no published version under {target}")
-    return version_path(target, version, part)
+    paths = [version_path(target, version, part) for version in found]
+    for path in paths:
+        fs, p = _jvm_fs(spark, path)
+        if fs.exists(p):
+            return path
+    return paths[0]
 
 
-def write_parquet(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    """Write ``df`` as Parquet to a fresh folder (never overwriting), with at
-    most ``rows_per_file`` rows in a file unless that is 0."""
-    df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path)
+def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` as Parquet to a fresh folder (never overwriting)."""
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
 
 
 def read_collection(spark: SparkSession, target: str, part: str | None = None) -> DataFrame:

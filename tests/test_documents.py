@@ -156,17 +156,19 @@ def test_index_files_hold_disjoint_sorted_value_ranges(spark, scratch):
 
 
 def test_indexed_lookup_of_few_notes_reads_few_files(spark, scratch):
-    frames = C.read_sources(spark, data_dir("sf0.01"), C.SOURCE_TABLES)
+    frames = C.read_sources(spark, data_dir("sf0.1"), C.SOURCE_TABLES)
     target, path = os.path.join(scratch, "c"), "admissions.notes.noteTime"
-    M.load_patients(spark, frames, target, (path,), documents_per_file=20)
-    lo = frames["note_events"].agg(F.min("note_time")).first()[0]
-    early = lambda v: v <= F.lit(lo)
+    M.load_patients(spark, frames, target, (path,))
+    times = frames["note_events"].where("note_time IS NOT NULL").orderBy("note_time").select("note_time").limit(13).collect()
+    lo, hi = times[0][0], times[-1][0]
+    early = lambda v: v <= F.lit(hi)
     stored = M.read_patients(spark, target)
     expected = C.row_form(stored.where(F.exists(values_at(path), early)))
     files = lambda df: {f for f in df.inputFiles() if f"/{M.PATIENTS}/" in f}
     found = M.find_indexed(spark, target, path, early)
     assert rows_of_spark(found) == rows_of_spark(expected)
-    assert 10 * len(files(found)) < len(files(stored))
+    assert found.count() > 5
+    assert 5 * len(files(found)) < len(files(stored))
     assert M.find_indexed(spark, target, path, lambda v: v < F.lit(lo)).count() == 0
 
 
@@ -187,4 +189,4 @@ def test_rows_of_an_unheld_key_never_reach_the_arrays(spark):
     nested = nest(parent, "id", [Child(child, "k", F.struct(child["id"]), "kids")])
     assert sorted((r.id or 0, [k.id for k in r.kids]) for r in nested.collect()) == [(0, []), (1, [1]), (2, [2]), (2, [2])]
     plan = nested._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("collect_list") < plan.index("Join LeftSemi")
+    assert plan.index("collect_list") < plan.index("Join Inner")

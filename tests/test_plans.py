@@ -15,10 +15,11 @@ def test_documents_plan_has_no_python_and_no_cartesian(spark):
     plan = plan_text(C.patient_documents(frames))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    # Per nesting level, children are shuffled once (into their arrays) and
-    # parents once (into the join); the arrays are not shuffled again.  The
-    # other exchanges are NULL-key markers carrying at most one row each.
-    assert plan.count("Exchange hashpartitioning(__nest_key") == 4
+    # Per nesting level, children are shuffled once, and parents twice: their
+    # keys alone to drop orphans, then the rows into the join.  The arrays are
+    # not shuffled again.  The other exchanges are NULL-key markers carrying at
+    # most one row each.
+    assert plan.count("Exchange hashpartitioning(__nest_key") == 6
     assert plan.count("SortMergeJoin") == 2
 
 
