@@ -249,7 +249,8 @@ def row_form(docs: DataFrame, *, sort: bool = True) -> DataFrame:
     ``diagnoses`` list every admission's children, each tagged with its
     ``admissionId``, once per admission element that embeds it.  With
     ``sort`` the lifted arrays are sorted by their elements, so the row form
-    does not depend on how repeated admissions were ordered.
+    does not depend on how repeated admissions were ordered.  Columns that are
+    no part of a document follow as they are.
     """
     adm_fields = ADMISSION_DOC.field_names
     child_fields = {
@@ -264,5 +265,6 @@ def row_form(docs: DataFrame, *, sort: bool = True) -> DataFrame:
     for name, fields in child_fields.items():
         lifted = F.flatten(F.transform(adm, _lift(name, fields)))
         cols.append((F.sort_array(lifted) if sort else lifted).alias(name))
-    return docs.select(*cols)
+    known = {*lead, *PATIENT_DOC.field_names, "admissions"}
+    return docs.select(*cols, *[c for c in docs.columns if c not in known])
 

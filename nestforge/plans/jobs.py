@@ -29,6 +29,7 @@ from nestforge.plans import clinical as C
 from nestforge.plans import migrate as M
 from nestforge.plans import patients as P
 from nestforge.plans import refresh as R
+from nestforge.plans.split import split_documents
 from nestforge.session import run_dir
 from nestforge.sinks.collections import new_version, read_collection, replace_collection
 from nestforge.sinks.export import write_json_lines
@@ -38,6 +39,8 @@ from nestforge.sources.tables import read_table, schema_report
 ADMIT_RANGE = (dt.datetime(2020, 1, 1), dt.datetime(2020, 2, 1))
 NOTE_RANGE = (dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 8))
 COHORT_RANGE = (dt.datetime(2019, 1, 1), dt.datetime(2020, 1, 1))
+#: So low that ordinary exports hold documents to split; stores take 16 MiB.
+SPLIT_LIMIT = 20_000
 
 
 def _frames(spark: SparkSession, folder: str, tables=C.DOCUMENT_TABLES) -> dict[str, DataFrame]:
@@ -251,6 +254,11 @@ def oversize_documents(spark: SparkSession, folder: str, limit: int = P.DOCUMENT
     return P.oversize_documents(_frames(spark, folder), limit)
 
 
+def split_oversize_documents(spark: SparkSession, folder: str, limit: int = SPLIT_LIMIT) -> DataFrame:
+    """The documents in row form, those over ``limit`` bytes split into parts that fit."""
+    return C.row_form(split_documents(_frames(spark, folder), limit))
+
+
 def icd_code_patient_counts(spark: SparkSession, folder: str) -> DataFrame:
     return P.icd_code_counts(_frames(spark, folder), exact=True)
 

@@ -342,15 +342,14 @@ def _array_size(total: Column, count: Column) -> Column:
     return F.lit(2) + total + F.greatest(count - 1, F.lit(0))
 
 
-def document_sizes(frames: dict[str, DataFrame]) -> DataFrame:
-    """Per document: ``patientId``, ``admissions`` and ``size_bytes``, the UTF-8
-    length of the document as compact JSON.
+def admission_sizes(frames: dict[str, DataFrame]) -> DataFrame:
+    """The admission rows with ``element_bytes``, the UTF-8 length of each one's
+    element in its patient's document as compact JSON, children included.
 
     JSON size is additive: an object is its fields' text plus punctuation,
     an array its elements plus brackets and commas.  So each row's own JSON
-    is measured where it lies and only sums and counts are shuffled, first
-    per admission id, then per patient id.  No array is built and no text
-    leaves its scan task, whatever the size of a patient's record.
+    is measured where it lies, and only sums and counts are shuffled.  No array
+    is built and no text leaves its scan task.
     """
     from nestforge.sinks.export import json_size
 
@@ -374,7 +373,7 @@ def document_sizes(frames: dict[str, DataFrame]) -> DataFrame:
 
     adm = frames["admission"]
     own = json_size(*field_columns(adm, ADMISSION_DOC)) - F.lit(1)
-    a = adm.select("admission_id", "patient_id", own.alias("__own"))
+    a = adm.select(*adm.columns, own.alias("__own"))
     j = a.join(per_id, a["admission_id"].eqNullSafe(per_id["admission_id"]), "left")
     elem = F.col("__own") + F.lit(1)
     for k, t in enumerate(names):
@@ -382,9 +381,20 @@ def document_sizes(frames: dict[str, DataFrame]) -> DataFrame:
         s = F.coalesce(per_id[f"__s{k}"], F.lit(0))
         n = F.coalesce(per_id[f"__n{k}"], F.lit(0))
         elem = elem + F.lit(label) + _array_size(s, n)
-    per_adm = j.select(a["patient_id"], elem.alias("__e"))
-    per_pat = per_adm.groupBy("patient_id").agg(
-        F.sum("__e").alias("__sa"), F.count(F.lit(1)).alias("__na")
+    return j.select(*[a[c] for c in adm.columns], elem.alias("element_bytes"))
+
+
+def document_sizes(frames: dict[str, DataFrame]) -> DataFrame:
+    """Per document: ``patientId``, ``admissions`` and ``size_bytes``, the UTF-8
+    length of the document as compact JSON.
+
+    Sizes are summed from those of the rows (see :func:`admission_sizes`),
+    whatever the size of a patient's record.
+    """
+    from nestforge.sinks.export import json_size
+
+    per_pat = admission_sizes(frames).groupBy("patient_id").agg(
+        F.sum("element_bytes").alias("__sa"), F.count(F.lit(1)).alias("__na")
     )
 
     pat = frames["patients"]
