@@ -18,7 +18,7 @@ from nestforge.operators.lookup import index_entries, path_schema, sort_index
 from nestforge.plans import migrate as M
 from nestforge.plans.clinical import document_schema, patient_documents
 from nestforge.plans.patients import restrict_to_patients
-from nestforge.session import run_dir
+from nestforge.session import written_once
 from nestforge.sinks.collections import has_part, layers, live_path, new_version, publish, version_path, write_parquet
 from nestforge.sinks.parts import read_parts
 
@@ -55,9 +55,7 @@ def refresh_admissions(spark: SparkSession, target: str, frames: dict[str, DataF
     """
     before = spark.read.parquet(live_path(spark, target, M.ADMISSION_ROWS))
     # Several jobs need the ids, so they are worked out once.
-    changed = run_dir(spark, "changed_patients")
-    write_parquet(changed_keys(before, frames["admission"], "patient_id"), changed)
-    affected = spark.read.parquet(changed)
+    affected = written_once(changed_keys(before, frames["admission"], "patient_id"), "changed_patients")
     if affected.isEmpty():
         return 0
     version = new_version()

@@ -14,6 +14,7 @@ from nestforge.operators.nesting import nest_entity
 from nestforge.operators.projection import field_columns
 from nestforge.plans.clinical import ADMISSION_DOC, PATIENT_DOC
 from nestforge.plans.patients import DOCUMENT_LIMIT, admission_sizes
+from nestforge.session import written_once
 from nestforge.sinks.export import json_size
 from nestforge.spec import Embed, Entity, Field
 
@@ -75,7 +76,8 @@ def split_documents(frames: dict[str, DataFrame], limit: int = DOCUMENT_LIMIT) -
     """
     pat = frames["patients"]
     # In the array every element but the first follows a comma; the brackets are in the root.
-    adm = admission_sizes(frames).withColumn("bytes", F.col("element_bytes") + 1).drop("element_bytes")
+    adm = written_once(
+        admission_sizes(frames).withColumn("bytes", F.col("element_bytes") + 1).drop("element_bytes"), "admission_sizes")
     total = adm.groupBy(F.col("patient_id").alias("__pid")).agg(F.sum("bytes").alias("__total"))
     root = json_size(*field_columns(pat, PATIENT_DOC)) + F.lit(len(',"admissions":[]') - 1)
     docs = pat.withColumn("__root", root)
@@ -84,7 +86,7 @@ def split_documents(frames: dict[str, DataFrame], limit: int = DOCUMENT_LIMIT) -
     over = docs.where((F.col("size_bytes") > limit))
 
     room = over.groupBy(F.col("patient_id").alias("__pid")).agg(F.greatest(F.lit(limit) - F.max("__root"), F.lit(1)).alias("room"))
-    shared = share_out(adm, room)
+    shared = written_once(share_out(adm, room), "shared_admissions")
     sizes = shared.groupBy(F.col("patient_id").alias("__pid"), "part", "parts").agg(F.sum("bytes").alias("__bytes"))
     cols = pat.columns
     several = over.join(sizes, over["patient_id"].eqNullSafe(sizes["__pid"]), "left").select(
