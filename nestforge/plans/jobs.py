@@ -369,6 +369,11 @@ def migrate(spark: SparkSession, folder: str, target: str | None = None) -> Data
     return M.migrate(spark, folder, target or run_dir(spark, "migrate"))
 
 
+def migrate_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The full refresh from a folder of CSV files, ``<table>.csv`` each."""
+    return M.migrate_csv(spark, folder, target or run_dir(spark, "migrate"))
+
+
 def migrate_rerun(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Start the full refresh again after a run that stopped; the new run's counts.
 
