@@ -6,6 +6,9 @@ which read only the fields on the path from columnar storage.  A path index
 is a table of distinct ``(value, patientId)`` pairs stored sorted by value.  So
 a lookup by value reads only the row groups whose statistics admit it, then
 only the parts of the collection that may hold the documents it names.
+
+Two paths joined by ``+``, such as ``admissions.diagnoses.icdCode+admissions.admitTime``,
+stand for the pairs of values that meet in one element of the array they share.
 """
 
 from __future__ import annotations
@@ -19,7 +22,11 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 def values_at(path: str) -> Column:
     """The flat array of values found at ``path`` (one level of arrays per
-    segment after the first)."""
+    segment after the first); for joined paths, an array of structs."""
+    if "+" in path:
+        (root, inner, leaf), (_, field) = (p.split(".") for p in path.split("+"))
+        return F.flatten(F.transform(root, lambda e: F.transform(
+            e[inner], lambda x: F.struct(x[leaf].alias(leaf), e[field].alias(field)))))
     parts = path.split(".")
     if len(parts) == 1:
         return F.array(F.col(parts[0]))
@@ -60,15 +67,15 @@ def path_schema(schema: StructType, path: str, id_field: str = "patientId") -> S
     the ones beside the path inside nested arrays.
     """
 
-    def only(kind: DataType, names: list[str]) -> DataType:
+    def only(kind: DataType, paths: list[list[str]]) -> DataType:
         if isinstance(kind, ArrayType):
-            return ArrayType(only(kind.elementType, names), kind.containsNull)
-        if not names:
+            return ArrayType(only(kind.elementType, paths), kind.containsNull)
+        if not paths[0]:
             return kind
-        field = kind[names[0]]
-        return StructType([StructField(field.name, only(field.dataType, names[1:]), field.nullable)])
+        names = dict.fromkeys(p[0] for p in paths)
+        return StructType([StructField(n, only(kind[n].dataType, [p[1:] for p in paths if p[0] == n]), kind[n].nullable) for n in names])
 
-    own = only(schema, path.split(".")).fields
+    own = only(schema, [p.split(".") for p in path.split("+")]).fields
     return StructType(own + [schema[id_field]] * (own[0].name != id_field))
 
 

@@ -432,6 +432,18 @@ find_by_note_time_indexed = _indexed_job(
 )
 
 
+def cohort_by_code_and_admit_time_indexed(
+    spark: SparkSession, folder: str, code: str | None = None, lo=COHORT_RANGE[0], hi=COHORT_RANGE[1], target: str | None = None
+) -> DataFrame:
+    """:func:`cohort_by_code_and_admit_time` through a stored index of the codes
+    and start times that meet in one admission."""
+    target, frames = target or run_dir(spark, "patients"), _frames(spark, folder)
+    M.load_patients(spark, frames, target, (M.COHORT_PATH,))
+    code = most_used_code(frames) if code is None else code
+    return M.find_indexed(spark, target, M.COHORT_PATH, lambda v: (
+        (v["icdCode"] == F.lit(code)) & (v["admitTime"] >= F.lit(lo)) & (v["admitTime"] < F.lit(hi))))
+
+
 def replace_collection_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replace a collection with the patient documents; the target read back."""
     target = target or run_dir(spark, "collection")

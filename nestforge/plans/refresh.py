@@ -69,7 +69,8 @@ def refresh_admissions(spark: SparkSession, target: str, frames: dict[str, DataF
         entries = _index_changes(spark, target, path, docs, affected)
         return lambda: write_parquet(sort_index(entries), version_path(target, version, M.index_folder(path)))
 
-    M.in_parallel([index(path) for path in M.INDEX_PATHS]
+    kept = [path for path in (*M.INDEX_PATHS, M.COHORT_PATH) if has_part(spark, target, M.index_folder(path))]
+    M.in_parallel([index(path) for path in kept]
                   + [lambda: write_parquet(frames["admission"], version_path(target, version, M.ADMISSION_ROWS))])
     publish(spark, target, version, follows=layers(spark, target)[0])
     return written
@@ -83,9 +84,9 @@ def compact(spark: SparkSession, target: str) -> None:
     """
     version = new_version()
     docs = M.read_patients(spark, target)
-    expected = spark.read.parquet(live_path(spark, target, M.index_folder("patientId"))).count()
-    M.write_patient_documents(docs, version_path(target, version, M.PATIENTS), expected)
-    M.build_path_indexes(spark, target, version)
+    M.write_patient_documents(docs, version_path(target, version, M.PATIENTS), docs.count())
+    kept = tuple(path for path in (*M.INDEX_PATHS, M.COHORT_PATH) if has_part(spark, target, M.index_folder(path)))
+    M.build_path_indexes(spark, target, version, kept)
     if has_part(spark, target, M.DICTIONARY):
         M.write_dictionary(M.read_dictionary(spark, target), version_path(target, version, M.DICTIONARY))
     write_parquet(spark.read.parquet(live_path(spark, target, M.ADMISSION_ROWS)), version_path(target, version, M.ADMISSION_ROWS))

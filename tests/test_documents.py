@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nestforge.operators.lookup import find_equal, find_range, index_entries, values_at
 from nestforge.operators.nesting import Child, nest
 from nestforge.plans import clinical as C
+from nestforge.plans import jobs
 from nestforge.plans import migrate as M
 from nestforge.plans import patients as P
 from nestforge.sinks.export import json_size
@@ -172,6 +173,23 @@ def test_indexed_lookup_of_few_notes_reads_few_files(spark, scratch):
     assert M.find_indexed(spark, target, path, lambda v: v < F.lit(lo)).count() == 0
 
 
+def test_indexed_cohort_needs_both_values_in_one_admission(spark, scratch):
+    import datetime as dt
+
+    folder, day = data_dir("odd"), dt.datetime(2020, 3, 1)
+    frames = odd(spark)
+    diagnoses = frames["diagnosis_icd"].where("icd_code IS NOT NULL").join(frames["admission"], "admission_id")
+    rare = diagnoses.orderBy("icd_code").first()["icd_code"]
+    for code, lo, hi in ((None, day, day + dt.timedelta(days=90)), (rare, dt.datetime(2015, 1, 1), dt.datetime(2026, 1, 1))):
+        target = os.path.join(scratch, f"{lo:%Y}")
+        want = jobs.cohort_by_code_and_admit_time(spark, folder, code, lo, hi)
+        got = jobs.cohort_by_code_and_admit_time_indexed(spark, folder, code, lo, hi, target)
+        assert got.count() and rows_of_spark(got) == rows_of_spark(want)
+    entries = spark.read.parquet(M.live_path(spark, target, M.index_folder(M.COHORT_PATH)))
+    plan = entries.where((F.col("value.icdCode") == "x") & (F.col("value.admitTime") >= F.lit(day)))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(value.icdCode,x)" in plan
+
+
 def test_indexed_lookup_of_all_documents(spark, scratch):
     import datetime as dt
 

@@ -10,7 +10,7 @@ from nestforge.operators.lookup import index_entries
 from nestforge.plans import clinical as C
 from nestforge.plans import migrate as M
 from nestforge.plans import refresh as R
-from nestforge.sinks.collections import layers, live_path, unpublished_versions, version_path
+from nestforge.sinks.collections import has_part, layers, live_path, unpublished_versions, version_path
 from nestforge.sinks.parts import number_of_parts, read_parts
 from tests import golden as G
 from tests.compare import rows_of_spark
@@ -25,14 +25,16 @@ def exports(spark, folder):
 def check_content(spark, target, frames):
     docs = C.patient_documents(frames)
     assert rows_of_spark(C.row_form(M.read_patients(spark, target))) == rows_of_spark(C.row_form(docs))
-    for path in M.INDEX_PATHS:
+    for path in (*M.INDEX_PATHS, M.COHORT_PATH):
+        if not has_part(spark, target, M.index_folder(path)):
+            continue
         assert rows_of_spark(M.read_index(spark, target, path)) == rows_of_spark(index_entries(docs, path)), path
 
 
 def test_refresh_equals_a_rebuild_and_keeps_other_documents(spark, scratch):
     before, after = exports(spark, data_dir("odd"))
     target = os.path.join(scratch, "c")
-    M.load_patients(spark, before, target)
+    M.load_patients(spark, before, target, (*M.INDEX_PATHS, M.COHORT_PATH))
     first = layers(spark, target)[0]
     written = R.refresh_admissions(spark, target, after)
     check_content(spark, target, after)
