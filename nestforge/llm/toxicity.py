@@ -1,17 +1,19 @@
 """Score texts by their nearest labelled examples.
 
-Texts and examples are TF-IDF vectors over all character 5-grams of the
-examples.  A 5-gram weighs the more, the more unevenly the toxic and the other
-examples share it, so that a rare insult counts and common prose hardly does.
-An inverted index finds the nearest examples exactly: it first adds up the
-5-grams that weigh much, and the light ones only for examples that can still
-be among the nearest.  These vote, weighted by their similarity, and are
-returned as evidence.
+Texts and examples are TF-IDF vectors over the words of the examples.  A word
+weighs the more, the more unevenly the toxic and the other examples share it, so
+that a rare insult counts and common prose hardly does.  The nearest examples are
+found exactly in an inverted index whose postings lie in blocks of examples: the
+largest weight of every word in a block bounds what any of its examples can
+reach, and blocks that cannot hold one of the nearest are never opened.  The
+nearest vote, weighted by their similarity, and are returned as evidence.  Votes
+become probabilities by what they meant for examples that an index of the others
+had not seen.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,62 +22,62 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestforge.llm.common import materialize
 from nestforge.llm.letters import letter_runs
+from nestforge.llm.quality import isotonic
 
 #: Most labelled rows used of either label.  They are those with the smallest hashes of their ids.
 MAX_EXAMPLES = 4096
-#: A 5-gram is light if its squared weight is at most this for each example that has it.
-LIGHT = 0.0001
+#: Examples in a block of postings.
+BLOCK = 32
 NEIGHBOURS = 15
 EVIDENCE = 3
 #: Weight of the background share among the votes.
 DOUBT = 0.5
+#: One example in so many is left out of the index that votes are calibrated with.
+LEFT_OUT = 3
+#: Votes are calibrated in steps of one part in so many.
+STEPS = 100
 
 
-def five_grams(letters: np.ndarray) -> np.ndarray:
-    """A key for the 5-gram that begins at each place, 0 where there is none.
-
-    Its middle three places are letters; a word boundary may be at the ends.
-    """
-    n = max(0, len(letters) - 4)
-    key = np.zeros(n, np.uint64)
-    for i in range(5):
-        key = (key ^ letters[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
-        key ^= key >> np.uint64(29)
-    inner = (letters[1 : 1 + n] > 0) & (letters[2 : 2 + n] > 0) & (letters[3 : 3 + n] > 0)
-    return np.where(inner, key | np.uint64(1), 0)
-
-
-def _per_text(texts: pa.Array) -> Iterator[np.ndarray]:
+def words_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The words of each text, runs of letters in lower case, as 64-bit hashes."""
     for _, letters, starts in letter_runs(texts):
-        keys = five_grams(letters)
+        places = np.arange(len(letters), dtype=np.int64)
+        inside = letters > 0
+        first = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+        begin = np.zeros(len(letters), np.int64)
+        begin[first] = first
+        within = (places - np.maximum.accumulate(begin)).astype(np.uint64)
+        key = (letters ^ within << np.uint64(21)) * np.uint64(0x9E3779B97F4A7C15)
+        key = np.where(inside, (key ^ key >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9), 0)
+        words = np.add.reduceat(key, first) if len(first) else key[:0]
+        at = np.searchsorted(first, starts)
         for i in range(len(starts) - 1):
-            # A text's n-grams may begin at the boundary before it.
-            yield keys[starts[i] - 1 : max(starts[i] - 1, starts[i + 1] - 5)]
+            yield words[at[i] : at[i + 1]]
 
 
 class Model(NamedTuple):
-    """Examples, their postings term by term, and the light terms of each."""
+    """Examples and their postings, term by term and within a term block by block."""
 
-    terms: np.ndarray  # sorted keys
+    terms: np.ndarray  # sorted word hashes
     factors: np.ndarray  # what a term's frequency in a text is multiplied by
     ids: np.ndarray  # the examples' doc_ids
     toxic: np.ndarray
     votes: np.ndarray  # how many labelled rows an example stands for
-    postings: np.ndarray  # example numbers, ascending within a term
+    postings: np.ndarray  # example numbers
     weights: np.ndarray
-    bounds: np.ndarray  # [term]: where its postings begin and end
-    light: np.ndarray  # a light term's number among these, -1 for the others
-    light_terms: np.ndarray  # such numbers, example by example
-    light_weights: np.ndarray
-    light_bounds: np.ndarray  # [example]: where its light terms begin and end
-    light_norms: np.ndarray  # the length of each example's vector of light terms
+    entries: np.ndarray  # [term]: where its blocks begin, and at last their number
+    blocks: np.ndarray  # [entry]: the block's number
+    largest: np.ndarray  # [entry]: the term's largest weight in the block
+    begins: np.ndarray  # [entry]: where its postings begin, and at last their number
     background: float  # share of toxic rows among those without any term
+    calibrated: np.ndarray  # [step]: the toxic share of examples with such a vote
 
 
-def _vector(keys: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers and unit weights of a text's 5-grams."""
-    keys, n = np.unique(keys[keys > 0], return_counts=True)
+def _vector(words: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Term numbers and unit weights of a text's words."""
+    keys, n = np.unique(words, return_counts=True)
     if not len(model.terms) or not len(keys):
         return np.zeros(0, np.int64), np.zeros(0)
     at = np.minimum(np.searchsorted(model.terms, keys), len(model.terms) - 1)
@@ -86,49 +88,44 @@ def _vector(keys: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
     return (found, weight / length) if length else (found[:0], weight[:0])
 
 
-def _bounds(owners: np.ndarray, n: int) -> np.ndarray:
-    """Where the entries of each of ``n`` owners begin and end in sorted ``owners``."""
-    ends = np.cumsum(np.bincount(owners, minlength=n))
-    return np.stack([np.concatenate([[0], ends[:-1]]), ends], axis=1) if n else np.zeros((0, 2), np.int64)
-
-
 def build_index(examples: list[tuple[int, int, float, np.ndarray, np.ndarray]], background: float = 0.0) -> Model:
-    """Index examples given as (doc_id, toxic, votes, distinct keys, how often each occurs)."""
-    examples = sorted(examples, key=lambda e: (e[1], e[0]))
+    """Index examples given as (doc_id, toxic, votes, distinct words, how often each occurs)."""
     n = len(examples)
     ids, toxic = (np.array([e[i] for e in examples], np.int64) for i in (0, 1))
     votes = np.array([e[2] for e in examples], float)
-    example = np.repeat(np.arange(n, dtype=np.int32), [len(e[3]) for e in examples])
+    example = np.repeat(np.arange(n), [len(e[3]) for e in examples])
     terms, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *(e[3] for e in examples)]), return_inverse=True)
-    term = term.astype(np.int32)
     having = np.bincount(term, minlength=len(terms))
     one = np.bincount(term[toxic[example] == 1], minlength=len(terms))
-    # How much likelier a term is under one label than under the other, as a logarithm.
-    lean = np.log((one + 0.5) / (toxic.sum() + 1)) - np.log((having - one + 0.5) / (n - toxic.sum() + 1))
-    factors = (np.log((n + 1) / (having + 1)) + 1) * np.abs(lean)
+    # How much likelier a term is under one label than under the other, as a logarithm;
+    # two examples of the usual mix are added, so that a rare term is never certain.
+    share = toxic.mean() if n else 0.5
+    share = min(max(share, 0.001), 0.999)
+    lean = np.log((one + 2 * share) / share) - np.log((having - one + 2 * (1 - share)) / (1 - share))
+    factors = (np.log((n + 1) / (having + 1)) + 1) * lean**2
     weight = (1 + np.log(np.concatenate([np.zeros(0), *(e[4] for e in examples)]))) * factors[term]
     length = np.sqrt(np.bincount(example, weight**2, minlength=n))
     weight = (weight / np.maximum(length, 1e-300)[example]).astype(np.float32)
-    is_light = factors**2 <= LIGHT * having
-    light = np.where(is_light, np.cumsum(is_light) - 1, -1).astype(np.int32)
-    own = is_light[term]
-    order = np.argsort(term, kind="stable")
-    return Model(terms, factors, ids, toxic, votes, example[order], weight[order], _bounds(term, len(terms)),
-                 light, light[term[own]], weight[own], _bounds(example[own], n),
-                 np.sqrt(np.bincount(example[own], weight[own].astype(float) ** 2, minlength=n)), background)
-
-
-def _joined(values: np.ndarray, bounds: list[list[int]]) -> np.ndarray:
-    """The parts of ``values`` within each of ``bounds``, one after another."""
-    return np.concatenate([values[:0], *[values[a:b] for a, b in bounds]])
-
-
-def _summed(model: Model, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """What ``terms`` add to the cosine of every example."""
-    bounds = model.bounds[terms]
-    parts = bounds.tolist()
-    own = _joined(model.weights, parts) * np.repeat(weights, bounds[:, 1] - bounds[:, 0])
-    return np.bincount(_joined(model.postings, parts), own, minlength=len(model.ids))
+    # Examples that share their heaviest term are neighbours, so that blocks differ in what they hold.
+    by_weight = np.lexsort((-weight, example))
+    heaviest = term[by_weight[np.searchsorted(example, np.arange(n))]] if n else toxic
+    order = np.lexsort((ids, heaviest, toxic))
+    place = np.empty(n, np.int64)
+    place[order] = np.arange(n)
+    example = place[example]
+    by_term = np.lexsort((example, term))
+    term, example, weight = term[by_term], example[by_term], weight[by_term]
+    new = np.flatnonzero(np.diff(term * (n + 1) + example // BLOCK, prepend=-1))
+    return Model(terms, factors, ids[order], toxic[order], votes[order], example.astype(np.int32), weight,
+                 np.searchsorted(term[new], np.arange(len(terms) + 1)), (example[new] // BLOCK).astype(np.int32),
+                 np.maximum.reduceat(weight, new) if len(new) else weight, np.append(new, len(term)), background,
+                 np.linspace(0, 1, STEPS + 1))
+
+
+def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` to before its ``last``, one range after another."""
+    size = last - first
+    return np.repeat(last - np.cumsum(size), size) + np.arange(size.sum())
 
 
 def nearest(model: Model, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
@@ -137,26 +134,77 @@ def nearest(model: Model, terms: np.ndarray, weights: np.ndarray, k: int = NEIGH
     Ties go to the example that comes first; those without a common term are
     left out.
     """
-    number = model.light[terms]
-    light = number >= 0
-    scores = _summed(model, terms[~light], weights[~light])
-    floor = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else 0.0
-    # Light terms add at most the product of both vectors' lengths.
-    reach = scores + np.sqrt((weights[light] ** 2).sum()) * model.light_norms
-    maybe = np.flatnonzero(reach >= floor - 1e-6)
-    bounds = model.light_bounds[maybe]
-    n = bounds[:, 1] - bounds[:, 0]
-    if n.sum() < np.diff(model.bounds[terms[light]]).sum():
-        text = np.zeros(model.light.max() + 1)
-        text[number[light]] = weights[light]
-        parts = bounds.tolist()
-        own = _joined(model.light_weights, parts) * text[_joined(model.light_terms, parts)]
-        found = scores[maybe] + np.bincount(np.repeat(np.arange(len(maybe)), n), own, minlength=len(maybe))
-    else:
-        found = (scores + _summed(model, terms[light], weights[light]))[maybe]
-    best = np.lexsort((maybe, -found.round(12)))[:k]
-    best = best[found[best] > 0]
-    return maybe[best], found[best]
+    first, last = model.entries[terms], model.entries[terms + 1]
+    entries, own = _ranges(first, last), np.repeat(weights, last - first)
+    blocks = model.blocks[entries]
+    reach = np.bincount(blocks, own * model.largest[entries], minlength=-(-len(model.ids) // BLOCK))
+    scores, opened, floor = np.zeros(len(model.ids)), np.zeros(len(reach), bool), 0.0
+    # The most promising blocks set a floor; then all that can reach it are opened.
+    best = np.argsort(-reach)[: 2 * -(-k // BLOCK)]
+    for now in (np.isin(np.arange(len(reach)), best), None):
+        now = (reach >= floor - 1e-6) & ~opened if now is None else now
+        opened |= now
+        taken = now[blocks]
+        begin, end = model.begins[entries[taken]], model.begins[entries[taken] + 1]
+        at = _ranges(begin, end)
+        scores += np.bincount(model.postings[at], np.repeat(own[taken], end - begin) * model.weights[at], minlength=len(scores))
+        floor = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else 0.0
+    found = np.flatnonzero((scores >= floor - 1e-6) & (scores > 0))
+    found = found[np.lexsort((found, -scores[found].round(6)))[:k]]
+    return found, scores[found]
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each example and how often each occurs, as little-endian numbers."""
+    for batch in batches:
+        found = [np.unique(words, return_counts=True) for words in words_of(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("toxic"), pa.array([f[0].astype("<u8").tobytes() for f in found], pa.binary()),
+             pa.array([f[1].astype("<u4").tobytes() for f in found], pa.binary())], ["doc_id", "toxic", "words", "n"])
+
+
+def _left_out(doc_id: int) -> bool:
+    return (doc_id * 0x9E3779B97F4A7C15 % 2**64 >> 32) % LEFT_OUT == 0
+
+
+def _indexed(totals: dict[int, int]):
+    """Index all examples, and those not left out for calibration, in one task;
+    returns both indexes pickled."""
+
+    def model_of(rows: list[dict]) -> Model:
+        used = {t: sum(r["toxic"] == t for r in rows) for t in (0, 1)}
+        if not all(used.values()):
+            return build_index([], float(used[1] > 0))
+        share = {t: totals[t] / used[t] for t in used}
+        blank = {t: share[t] * sum(r["toxic"] == t and not r["words"] for r in rows) for t in used}
+        return build_index(
+            [(r["doc_id"], r["toxic"], share[r["toxic"]], np.frombuffer(r["words"], "<u8"), np.frombuffer(r["n"], "<u4"))
+             for r in rows if r["words"]], blank[1] / sum(blank.values()) if any(blank.values()) else 0.0)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r for batch in batches for r in batch.to_pylist()), key=lambda r: r["doc_id"])
+        models = [model_of(rows), model_of([r for r in rows if not _left_out(r["doc_id"])])]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(m)], pa.binary()) for m in models], ["whole", "part"])
+
+    return index
+
+
+def _tried(model: Model):
+    """The votes on the examples that ``model`` has not seen."""
+
+    def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        votes = {t: float(model.votes[model.toxic == t].max(initial=1)) for t in (0, 1)}
+        for batch in batches:
+            found = []
+            for r in batch.to_pylist():
+                if r["words"] and _left_out(r["doc_id"]):
+                    words = np.repeat(np.frombuffer(r["words"], "<u8"), np.frombuffer(r["n"], "<u4"))
+                    own = votes[r["toxic"]]
+                    found.append((round(STEPS * vote(model, *_vector(words, model))[0]), r["toxic"] * own, own))
+            steps, toxic, n = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(steps, pa.int32()), pa.array(toxic, pa.float64()), pa.array(n, pa.float64())], ["step", "toxic", "n"])
+
+    return attempt
 
 
 def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Model:
@@ -171,24 +219,20 @@ def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
     # Two bounded samples: small enough for every task whatever the table's size.
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").dropDuplicates(["doc_id"])
     sample = sample.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text")
-    rows = sample.mapInArrow(_counted, "doc_id long, toxic int, keys binary, n binary").collect()
-    used = Counter(r["toxic"] for r in rows)
-    if len(used) < 2:
-        return build_index([], float(1 in used))
-    share = {t: totals[t] / used[t] for t in used}
-    blank = {t: share[t] * sum(r["toxic"] == t and not r["keys"] for r in rows) for t in used}
-    examples = [(r["doc_id"], r["toxic"], share[r["toxic"]], np.frombuffer(r["keys"], "<u8"), np.frombuffer(r["n"], "<u4"))
-                for r in rows if r["keys"]]
-    return build_index(examples, blank[1] / (blank[0] + blank[1]) if sum(blank.values()) else 0.0)
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct 5-grams of each example and how often each occurs, as little-endian numbers."""
-    for batch in batches:
-        found = [np.unique(keys[keys > 0], return_counts=True) for keys in _per_text(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("toxic"), pa.array([f[0].astype("<u8").tobytes() for f in found], pa.binary()),
-             pa.array([f[1].astype("<u4").tobytes() for f in found], pa.binary())], ["doc_id", "toxic", "keys", "n"])
+    examples = materialize(sample.mapInArrow(_counted, "doc_id long, toxic int, words binary, n binary"), "examples")
+    # The index of the bounded sample is built by one task; only the finished one comes here.
+    built = examples.repartition(1).mapInArrow(_indexed(totals), "whole binary, part binary").collect()
+    if not built:
+        return build_index([])
+    model = pickle.loads(built[0]["whole"])
+    tried = (examples.repartition(16).mapInArrow(_tried(pickle.loads(built[0]["part"])), "step int, toxic double, n double")
+             .groupBy("step").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).collect())
+    if not tried:
+        return model
+    toxic, n = np.zeros(STEPS + 1), np.zeros(STEPS + 1)
+    for r in tried:
+        toxic[r["step"]], n[r["step"]] = r["toxic"], r["n"]
+    return model._replace(calibrated=isotonic(toxic, n))
 
 
 def vote(model: Model, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[dict]]:
@@ -207,16 +251,19 @@ def vote(model: Model, terms: np.ndarray, weights: np.ndarray) -> tuple[float, l
 def toxicity_of(text: str, model: Model) -> Column:
     """A struct (score, evidence) for the text column ``text``.
 
-    ``score`` runs from 0 to 1; ``evidence`` lists the nearest examples.  A
-    text without any term, also a null or empty one, gets the share of toxic
-    rows among the labelled rows without any term, and no evidence.
+    ``score`` runs from 0 to 1 and is about the toxic share of texts with such
+    votes; ``evidence`` lists the nearest examples.  A text without any term, also
+    a null or empty one, has the share of toxic rows among the labelled rows
+    without any term as its vote, and no evidence.
     """
     evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>")
     def score(texts: pa.Array) -> pa.Array:
-        votes = [vote(model, *_vector(keys, model)) for keys in _per_text(texts)]
-        return pa.StructArray.from_arrays([pa.array([v[0] for v in votes], pa.float64()), pa.array([v[1] for v in votes], evidence)],
-                                          ["score", "evidence"])
+        votes = [vote(model, *_vector(words, model)) for words in words_of(texts)]
+        raw = np.array([v[0] for v in votes], float)
+        return pa.StructArray.from_arrays(
+            [pa.array(np.interp(raw * STEPS, np.arange(STEPS + 1), model.calibrated)), pa.array([v[1] for v in votes], evidence)],
+            ["score", "evidence"])
 
     return score.asNondeterministic()(F.col(text))
