@@ -29,7 +29,7 @@ from nestforge.llm.quality import isotonic
 #: Most labelled rows used of either label.  They are those with the smallest hashes of their ids.
 MAX_EXAMPLES = 4096
 #: Examples in a block of postings.
-BLOCK = 32
+BLOCK = 256
 NEIGHBOURS = 15
 EVIDENCE = 3
 #: Weight of the background share among the votes.
@@ -116,9 +116,9 @@ def build_index(examples: list[tuple[int, int, float, np.ndarray, np.ndarray]],
     by_term = np.lexsort((example, term))
     term, example, weight = term[by_term], example[by_term], weight[by_term]
     new = np.flatnonzero(np.diff(term * (n + 1) + example // BLOCK, prepend=-1))
-    return Model(terms, factors, ids[order], toxic[order], votes[order], example.astype(np.int32), weight,
+    return Model(terms, factors.astype(np.float32), ids[order], toxic[order], votes[order], example.astype(np.int32), weight,
                  np.searchsorted(term[new], np.arange(len(terms) + 1)), (example[new] // BLOCK).astype(np.int32),
-                 np.maximum.reduceat(weight, new) if len(new) else weight, np.append(new, len(term)), background,
+                 np.maximum.reduceat(weight, new) if len(new) else weight, np.append(new, len(term)).astype(np.int32), background,
                  np.linspace(0, 1, STEPS + 1))
 
 
@@ -167,46 +167,47 @@ def _left_out(doc_id: int) -> bool:
     return (doc_id * 0x9E3779B97F4A7C15 % 2**64 >> 32) % LEFT_OUT == 0
 
 
+def _model_of(rows: list[dict], totals: dict[int, int]) -> Model:
+    """The index of examples (doc_id, toxic, words, n), which stand for ``totals`` labelled rows."""
+    used = {t: sum(r["toxic"] == t for r in rows) for t in (0, 1)}
+    if not all(used.values()):
+        return build_index([], float(used[1] > 0))
+    share = {t: totals[t] / used[t] for t in used}
+    blank = {t: share[t] * sum(r["toxic"] == t and not r["words"] for r in rows) for t in used}
+    return build_index(
+        [(r["doc_id"], r["toxic"], share[r["toxic"]], np.frombuffer(r["words"], "<u8"), np.frombuffer(r["n"], "<u4"))
+         for r in rows if r["words"]], blank[1] / sum(blank.values()) if any(blank.values()) else 0.0)
+
+
+def _calibrated(rows: list[dict], totals: dict[int, int]) -> np.ndarray | None:
+    """What share of examples is toxic by their votes in an index without them."""
+    model = _model_of([r for r in rows if not _left_out(r["doc_id"])], totals)
+    unseen = [r for r in rows if r["words"] and _left_out(r["doc_id"])]
+    if not len(model.ids) or not unseen:
+        return None
+    toxic, n = np.zeros(STEPS + 1), np.zeros(STEPS + 1)
+    own = {t: model.votes[model.toxic == t].max(initial=0) for t in (0, 1)}
+    for r in unseen:
+        words = np.repeat(np.frombuffer(r["words"], "<u8"), np.frombuffer(r["n"], "<u4"))
+        step = round(STEPS * vote(model, *_vector(words, model))[0])
+        n[step] += own[r["toxic"]]
+        toxic[step] += own[r["toxic"]] * r["toxic"]
+    return isotonic(toxic, n) if n.any() else None
+
+
 def _indexed(totals: dict[int, int]):
-    """Index all examples, and those not left out for calibration, in one task;
-    returns both indexes pickled."""
-
-    def model_of(rows: list[dict]) -> Model:
-        used = {t: sum(r["toxic"] == t for r in rows) for t in (0, 1)}
-        if not all(used.values()):
-            return build_index([], float(used[1] > 0))
-        share = {t: totals[t] / used[t] for t in used}
-        blank = {t: share[t] * sum(r["toxic"] == t and not r["words"] for r in rows) for t in used}
-        return build_index(
-            [(r["doc_id"], r["toxic"], share[r["toxic"]], np.frombuffer(r["words"], "<u8"), np.frombuffer(r["n"], "<u4"))
-             for r in rows if r["words"]], blank[1] / sum(blank.values()) if any(blank.values()) else 0.0)
+    """Index and calibrate all examples in one task; returns the model pickled."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r for batch in batches for r in batch.to_pylist()), key=lambda r: r["doc_id"])
-        models = [model_of(rows), model_of([r for r in rows if not _left_out(r["doc_id"])])]
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(m)], pa.binary()) for m in models], ["whole", "part"])
+        model, shares = _model_of(rows, totals), _calibrated(rows, totals)
+        if shares is not None:
+            model = model._replace(calibrated=shares)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
     return index
 
 
-def _tried(model: Model):
-    """The votes on the examples that ``model`` has not seen."""
-
-    def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        votes = {t: float(model.votes[model.toxic == t].max(initial=1)) for t in (0, 1)}
-        for batch in batches:
-            found = []
-            for r in batch.to_pylist():
-                if r["words"] and _left_out(r["doc_id"]):
-                    words = np.repeat(np.frombuffer(r["words"], "<u8"), np.frombuffer(r["n"], "<u4"))
-                    own = votes[r["toxic"]]
-                    found.append((round(STEPS * vote(model, *_vector(words, model))[0]), r["toxic"] * own, own))
-            steps, toxic, n = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(steps, pa.int32()), pa.array(toxic, pa.float64()), pa.array(n, pa.float64())], ["step", "toxic", "n"])
-
-    return attempt
-
-
 def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Model:
     """Learn from ``documents`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
@@ -221,18 +222,8 @@ def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
     sample = sample.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text")
     examples = materialize(sample.mapInArrow(_counted, "doc_id long, toxic int, words binary, n binary"), "examples")
     # The index of the bounded sample is built by one task; only the finished one comes here.
-    built = examples.repartition(1).mapInArrow(_indexed(totals), "whole binary, part binary").collect()
-    if not built:
-        return build_index([])
-    model = pickle.loads(built[0]["whole"])
-    tried = (examples.repartition(16).mapInArrow(_tried(pickle.loads(built[0]["part"])), "step int, toxic double, n double")
-             .groupBy("step").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).collect())
-    if not tried:
-        return model
-    toxic, n = np.zeros(STEPS + 1), np.zeros(STEPS + 1)
-    for r in tried:
-        toxic[r["step"]], n[r["step"]] = r["toxic"], r["n"]
-    return model._replace(calibrated=isotonic(toxic, n))
+    built = examples.repartition(1).mapInArrow(_indexed(totals), "model binary").collect()
+    return pickle.loads(built[0]["model"]) if built else build_index([])
 
 
 def vote(model: Model, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[dict]]:
