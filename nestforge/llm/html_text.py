@@ -12,6 +12,8 @@ the like never count as content.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -58,9 +60,18 @@ ENDS_AT = {
 TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 #: Tags inside these do not end elements around them.
 CLOSED = frozenset("button caption object td template th".split())
+#: Elements that no tag ends beyond, table parts aside for those in ``CLOSED``.
+HOLDS = (BLOCKS - ENDS_AT.keys() - {"div", "address"}) | {"table", "ul", "ol", "dl", "select"}
 SIGMA = 1.0
 
 
+@lru_cache(4096)
+def _roles(tag: str) -> tuple[str, ...]:
+    """The lists that an open element is kept in: its name's, and those of elements that matter to later tags."""
+    own = {"#closed": CLOSED, "#block": BLOCKS | CLOSED, "#part": HOLDS | ENDS_AT.keys(), "#other": HOLDS | ENDS_AT.keys() | CLOSED}
+    return tag, *[role for role, tags in own.items() if tag in tags]
+
+
 class _Lines(HTMLParser):
     """Collects (text, tags, region, whether inside an article) per block."""
 
@@ -70,8 +81,10 @@ class _Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.open: list[str] = []  # the elements around the current place
+        self.places: dict[str, list[int]] = defaultdict(list)  # by role, places in ``open``, so that no tag searches all of it
         self.skipped: int | None = None  # the place in ``open`` of the element whose text is skipped
         self.regions: list[tuple[str, int]] = [("body", 0)]
+        self.within: Counter[str] = Counter()  # the regions but for the first, by tag
         self.made = 0
 
     def _end_block(self) -> None:
@@ -82,7 +95,7 @@ class _Lines(HTMLParser):
         self.parts.clear()
 
     def _inside(self) -> bool:
-        return any(tag in ("article", "main") for tag, _ in self.regions)
+        return self.within["article"] + self.within["main"] > 0
 
     def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         named = {k: v.lower() for k, v in attrs if v and k in ("class", "id", "role")}
@@ -92,30 +105,30 @@ class _Lines(HTMLParser):
 
     def _cut(self, place: int) -> None:
         """End the element at ``place`` in ``open`` and all within it."""
+        for tag in self.open[place:]:
+            for role in _roles(tag):
+                self.places[role].pop()
         del self.open[place:]
         if self.skipped is not None and self.skipped >= place:
             self.skipped = None
 
     def _end_implied(self, tag: str) -> None:
         """End the elements that HTML lets go unclosed before ``tag``."""
-        for place in range(len(self.open) - 1, -1, -1):
-            around = self.open[place]
+        near = self.places["#part" if tag in TABLE_PARTS else "#other"]
+        at = len(near) - 1
+        while at >= 0:
+            around = self.open[near[at]]
             if tag in ENDS_AT.get(around, ()):
-                self._cut(place)
-            elif around in CLOSED and tag not in TABLE_PARTS or around in ("table", "ul", "ol", "dl", "select"):
-                break
-            elif around in BLOCKS and around not in ENDS_AT and around not in ("div", "address"):
+                self._cut(near[at])
+            elif around in HOLDS or around in CLOSED and tag not in TABLE_PARTS:
                 break
+            at -= 1
 
     def _place_of(self, tag: str) -> int | None:
         """The place in ``open`` of the element that an end tag ends."""
-        for place in range(len(self.open) - 1, -1, -1):
-            around = self.open[place]
-            if around == tag:
-                return place
-            if around == "table" if tag in TABLE_PARTS else around in CLOSED or tag not in BLOCKS | NEVER and around in BLOCKS:
-                return None
-        return None
+        role = "table" if tag in TABLE_PARTS else "#closed" if tag in BLOCKS | NEVER else "#block"
+        own, limit = self.places[tag], self.places[role]
+        return own[-1] if own and (not limit or own[-1] >= limit[-1]) else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_implied(tag)
@@ -124,6 +137,8 @@ class _Lines(HTMLParser):
         if self.skipped is not None and tag in ("article", "main") and not marked and not self._inside() and self.open[self.skipped] not in ("article", "main"):
             self._cut(self.skipped)
         if tag not in VOID:
+            for role in _roles(tag):
+                self.places[role].append(len(self.open))
             self.open.append(tag)
         if self.skipped is not None:
             return
@@ -140,6 +155,7 @@ class _Lines(HTMLParser):
             # Within an article, inner containers belong to its region.
             self.made += not self._inside()
             self.regions.append((tag, self.regions[-1][1] if self._inside() else self.made))
+            self.within[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -157,9 +173,11 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self._end_block()
         self.tags += 1
-        if tag in REGIONS and any(t == tag for t, _ in self.regions[1:]):
-            while self.regions.pop()[0] != tag:
-                pass
+        if tag in REGIONS and self.within[tag]:
+            ended = None
+            while ended != tag:
+                ended = self.regions.pop()[0]
+                self.within[ended] -= 1
 
     def handle_data(self, data: str) -> None:
         if self.skipped is None:
