@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Most alternatives that a literal part of an expression is expanded to.
 MAX_ALTERNATIVES = 8
+#: Code points of the pieces that texts are cut from when secrets are replaced.
+CHUNK = 1024
 
 
 class Rule(NamedTuple):
@@ -117,27 +119,35 @@ def _satisfied(rule: Rule) -> Column:
     return every
 
 
+def _running(items: Column, total) -> Column:
+    """``items`` with every one combined with all before it, by ``total(earlier, item)``.
+
+    Each step doubles how far an item looks back, so the array is copied once
+    a step instead of once an item.
+    """
+    def further(done: Column, back: Column) -> Column:
+        return F.when(F.size(done) > back, F.transform(done, lambda x, i: F.when(i >= back, total(F.get(done, i - back), x)).otherwise(x))).otherwise(done)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(31)]), items, further)
+
+
 def _spans(rule: Rule, order: int) -> Column:
     """The rule's matches in ``text`` as (start, order, kind, end), left to right.
 
-    The text between the matches gives their places.
+    The lengths of the matches and of the text between them give their places.
     """
     pattern, text = F.lit(rule.pattern), F.col("text")
     between, hits = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     kept = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else hits
     hit = F.arrays_zip(between.alias("between"), hits.alias("hit"), kept.alias("kept"))
-    span = lambda start, end: F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-    none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
-
-    def step(done: Column, h: Column) -> Column:
-        start = done["at"] + F.length(h["0"])
-        end = start + F.length(h["1"])
-        good = F.length(h["2"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(good, F.array_append(done["spans"], span(start, end))).otherwise(done["spans"]).alias("spans"))
-
-    named = F.transform(hit, lambda h: F.struct(h["between"].alias("0"), h["hit"].alias("1"), h["kept"].alias("2")))
-    found = F.aggregate(F.slice(named, F.lit(1), F.size(hits)), F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+    # The text after the last match has no match of its own.
+    sizes = F.filter(F.transform(hit, lambda h: F.struct(
+        (F.length(h["between"]) + F.length(h["hit"])).alias("end"), F.length(h["hit"]).alias("size"), F.length(h["kept"]).alias("kept"))),
+        lambda h: h["size"].isNotNull())
+    placed = _running(sizes, lambda before, h: F.struct((before["end"] + h["end"]).alias("end"), h["size"].alias("size"), h["kept"].alias("kept")))
+    found = F.transform(F.filter(placed, lambda h: h["kept"] >= rule.least), lambda h: F.struct(
+        (h["end"] - h["size"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), h["end"].alias("end")))
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>"))
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, column: str = "secrets") -> DataFrame:
@@ -165,18 +175,33 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _part(chunks: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, taken from its chunks, as a search from its beginning would take long."""
+    first, last = F.floor(start / CHUNK).cast("int"), F.floor(end / CHUNK).cast("int")
+    within = F.substring(F.get(chunks, first), start % CHUNK + 1, end - start)
+    across = F.concat(F.substring(F.get(chunks, first), start % CHUNK + 1, F.lit(CHUNK)),
+                      F.array_join(F.slice(chunks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+                      F.substring(F.coalesce(F.get(chunks, last), F.lit("")), F.lit(1), end % CHUNK))
+    return F.when(start >= end, "").when(first == last, within).otherwise(across)
+
+
 def redacted(text: str, spans: str, mark: str = "[SECRET]") -> Column:
     """``text`` with every span of ``spans`` replaced by ``mark``.
 
-    Spans that overlap are replaced once.
+    Spans that overlap are replaced once.  A text without spans, or a null
+    one, stays as it is.
     """
     whole = F.col(text)
-
-    def step(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["at"]
-        before = F.when(fresh, F.concat(whole.substr(done["at"] + 1, s["start"] - done["at"]), F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], before).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    changed = F.aggregate(F.col(spans), start, step, lambda done: F.concat(done["out"], whole.substr(done["at"] + 1, F.length(whole))))
-    return F.when(F.size(spans) > 0, changed).otherwise(whole)
+    # Every span, and the end of the text, with the place that the spans before it reach.
+    end = F.struct(F.length(whole).alias("start"), F.length(whole).alias("end"))
+    bounds = F.concat(F.transform(F.col(spans), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))), F.array(end))
+    reach = _running(F.transform(bounds, lambda s: s["end"]), lambda before, e: F.greatest(before, e))
+    steps = F.arrays_zip(bounds.alias("span"), F.concat(F.array(F.lit(0)), reach).alias("from"))
+    chunks = F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+    def pieces(held: Column) -> Column:
+        return F.transform(F.filter(held["steps"], lambda s: s["span"]["start"] >= s["from"]), lambda s: _part(held["chunks"], s["from"], s["span"]["start"]))
+
+    # A transform over one item names the chunks, so that they are made once.
+    parts = F.transform(F.array(F.struct(steps.alias("steps"), chunks.alias("chunks"))), pieces)
+    return F.when(F.size(spans) > 0, F.array_join(F.get(parts, F.lit(0)), mark)).otherwise(whole)
