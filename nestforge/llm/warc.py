@@ -30,9 +30,17 @@ ARCHIVE_BYTES = 64 << 20
 DICTIONARY_BYTES = 32 << 10
 SAMPLE_BYTES = 2 << 20
 READ_BYTES = 1 << 20
+#: Most tasks that archives are read in; with more archives, each task reads several.
+READERS = 1 << 14
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def _opened(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of ``uri``, which may use Spark's names for S3."""
+    scheme, colon, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
+
+
 def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -96,7 +104,7 @@ class _Archive:
     """An archive being written; it learns its dictionary from its first records."""
 
     def __init__(self, folder: str) -> None:
-        files, root = fs.FileSystem.from_uri(folder)
+        files, root = _opened(folder)
         files.create_dir(root, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"
         self.path, self.out = f"{folder}/{name}", files.open_output_stream(f"{root}/{name}")
@@ -212,7 +220,7 @@ def _read(with_payload: bool):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                files, name = fs.FileSystem.from_uri(path)
+                files, name = _opened(path)
                 with files.open_input_stream(name) as f:
                     rows: list[dict] = []
                     held = 0
@@ -239,7 +247,9 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     Headers, lengths and payload digests are checked; a damaged archive fails
     with its path and the record's number.  ``payload`` is null for revisits.
     """
-    return archives.select("path").repartition("path").mapInArrow(
+    # Paths are tiny rows, which Spark would put into one task if it chose their number.
+    tasks = min(max(archives.count(), 1), READERS)
+    return archives.select("path").repartition(tasks).mapInArrow(
         _read(with_payload), "page_id long, url string, payload_bytes long, payload_digest string, "
         "record_type string, refers_to long, payload binary")
 
