@@ -14,9 +14,10 @@ one component, and only pairs that were verified are linked.
    counts are a point.  The overlap of two sets is at most the sum of the
    smaller counts, and that of two tree nodes at most the sum of the smaller
    of their upper corners; this rules out most pairs at once.
-5. Pairs that survive are verified on the full sets, which are made anew from
-   the texts of these pairs only, and all links are joined into connected
-   components.
+5. Pairs that survive are compared by finer counts, of which one bit each is
+   kept: groups where two sets differ are shingles they do not share.  What is
+   left is verified on the full sets, which are made anew from the texts of
+   these pairs only, and all links are joined into connected components.
 """
 
 from __future__ import annotations
@@ -43,8 +44,6 @@ PART_ROWS = 4096
 #: shingles, which any fixed order makes complete.
 FREQUENT = 1 << 17
 FREQUENT_PER_SLICE = 1 << 12
-#: Pairs of ids (16 bytes each) that are sent to every executor.
-BROADCAST_ROWS = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -118,7 +117,7 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def _describe(width: int):
-    """Per text its id, set size, key and count vector; per slice its frequent shingles."""
+    """Per text its id, set size, key, count vector and parities; per slice its frequent shingles."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,9 +129,9 @@ def _describe(width: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first : first + len(sets)], batch.column("row")[first : first + len(sets)],
                      pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-                     pa.array([count_vector(s) for s in sets], pa.binary()),
+                     pa.array([count_vector(s) for s in sets], pa.binary()), pa.array([parities(s) for s in sets], pa.binary()),
                      pa.array(frequent, pa.list_(pa.struct([("shingle", pa.int64()), ("n", pa.int64())])))],
-                    ["doc_id", "row", "n_shingles", "key", "counts", "frequent"])
+                    ["doc_id", "row", "n_shingles", "key", "counts", "parities", "frequent"])
 
     return describe
 
@@ -172,6 +171,21 @@ def count_vector(shingles: np.ndarray) -> bytes:
     return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """Whether the count of each of many groups is odd; there are two to four groups a shingle."""
+    groups = max(256, 1 << (2 * len(shingles)).bit_length())
+    counts = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def least_apart(x: np.ndarray, y: np.ndarray) -> int:
+    """A lower bound on the shingles that only one of two sets holds, from their parities."""
+    size = min(len(x), len(y))
+    # Every group of the shorter list is a union of groups of the longer one.
+    x, y = (np.bitwise_xor.reduce(v.reshape(-1, size), axis=0) for v in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def count_matrix(vectors: list[bytes]) -> np.ndarray:
     """The count vectors as rows of one matrix."""
     return np.stack([np.frombuffer(v, np.uint8 if len(v) == GROUPS else np.uint32) for v in vectors]).astype(np.uint32)
@@ -287,17 +301,36 @@ def _verify(percent: int):
     return verify
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, classes: DataFrame, percent: int, width: int) -> DataFrame:
+def _compatible(percent: int):
+    """Keep the pairs whose parities allow the threshold."""
+
+    def compatible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = np.array([least_apart(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8))
+                              for x, y in zip(batch.column("x"), batch.column("y"), strict=True)], np.int64)
+            sizes = batch.column("sizes").to_numpy()
+            yield batch.filter(pa.array(_enough((sizes - apart) // 2, sizes, percent))).select(["a", "b"])
+
+    return compatible
+
+
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the value (x, y) and size of either key."""
+    x, y = (pairs.join(values.toDF(key, value, f"size_{value}"), key) for key, value in (("a", "x"), ("b", "y")))
+    return x.join(y, ["a", "b"]).select("a", "b", "x", "y", (F.col("size_x") + F.col("size_y")).alias("sizes"))
+
+
+def _linked(pairs: DataFrame, documents: DataFrame, described: DataFrame, classes: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs (a, b) of classes that reach the threshold, as edges (u, v)."""
+    # Pairs and keys are written first, so that Spark knows their size and can send few of them to the texts.
+    ends_of = lambda df: df.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     pairs = materialize(pairs, "ngram-pairs")
-    # Few pairs go to the texts and sets; otherwise both are shuffled.
-    sent = F.broadcast if pairs.count() <= BROADCAST_ROWS else lambda df: df
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    rows = classes.join(sent(ends), "key").select("key", "row")
-    sets = materialize(documents.join(sent(rows), "row").select("key", "text").mapInArrow(_full_sets(width), "key long, shingles binary"), "ngram-full-sets")
-    x = sent(pairs).join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a").select("a", "b", "x")
-    y = sent(pairs).join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "y")
-    return materialize(x.join(y, ["a", "b"]).mapInArrow(_verify(percent), "u long, v long"), "ngram-links")
+    ends = materialize(ends_of(pairs), "ngram-ends")
+    bits = materialize(described.join(ends, "key", "left_semi").select("key", "parities", "n_shingles").dropDuplicates(["key"]), "ngram-parities")
+    pairs = materialize(_with_both(pairs, bits).mapInArrow(_compatible(percent), "a long, b long"), "ngram-compatible")
+    rows = materialize(classes.join(ends_of(pairs), "key").select("key", "row"), "ngram-rows")
+    sets = materialize(documents.join(rows, "row").select("key", "text").mapInArrow(_full_sets(width), "key long, shingles binary"), "ngram-full-sets")
+    return materialize(_with_both(pairs, sets.withColumn("size", F.octet_length("shingles"))).mapInArrow(_verify(percent), "u long, v long"), "ngram-links")
 
 
 def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -317,7 +350,7 @@ def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> Da
     # Names a row even if ids are missing or repeat.
     documents = documents.withColumn("row", F.xxhash64("doc_id", "text"))
     described = materialize(documents.mapInArrow(
-        _describe(width), "doc_id long, row long, n_shingles long, key long, counts binary, frequent array<struct<shingle: long, n: long>>"), "ngram-sets")
+        _describe(width), "doc_id long, row long, n_shingles long, key long, counts binary, parities binary, frequent array<struct<shingle: long, n: long>>"), "ngram-sets")
     top = (described.select(F.explode("frequent").alias("f")).groupBy("f.shingle").agg(F.sum("f.n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect())
     frequent = np.array([r["shingle"] for r in top], np.int64).view(np.uint64)
@@ -339,7 +372,7 @@ def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> Da
     first = ranked.groupBy("shingle").agg(F.max("own").alias("pivot"))
     fits = 100 * F.least("own.size", "pivot.size") >= percent * F.greatest("own.size", "pivot.size")
     pivots = ranked.join(first, "shingle").where(fits).groupBy(F.col("own.key").alias("b")).agg(F.max("pivot").getField("key").alias("a"))
-    links = _linked(pivots.where("a != b"), documents, classes, percent, width)
+    links = _linked(pivots.where("a != b"), documents, described, classes, percent, width)
     # Every class is linked to one other at most, which ranks higher.  Follow
     # four such links; classes that then meet need no comparison.
     group = links.select(F.col("v").alias("key"), F.col("u").alias("group"))
@@ -359,7 +392,7 @@ def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> Da
             .join(vectors, "key"))
     blocks = ["shingle", "first", "second"]
     candidates = (rows.repartition(*blocks).sortWithinPartitions(*blocks).mapInArrow(_search(percent), "a long, b long").distinct())
-    component = connected_components(group.union(_linked(candidates, documents, classes, percent, width)).toDF("u", "v"))
+    component = connected_components(group.union(_linked(candidates, documents, described, classes, percent, width)).toDF("u", "v"))
 
     grouped = (classes.join(component.withColumnRenamed("node", "key"), "key", "left")
                .select("key", "doc_id", F.coalesce("component", "key").alias("component")))
