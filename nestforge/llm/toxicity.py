@@ -5,8 +5,9 @@ weighs the more, the more unevenly the toxic and the other examples share it, so
 that a rare insult counts and common prose hardly does.  The nearest examples are
 found exactly in an inverted index whose postings lie in blocks of examples: the
 largest weight of every word in a block bounds what any of its examples can
-reach, and blocks that cannot hold one of the nearest are never opened.  The
-nearest vote, weighted by their similarity, and are returned as evidence.  Votes
+reach, and blocks that cannot hold one of the nearest are never opened.  What the
+most frequent words add is worked out for many texts at once beforehand, as a
+product of matrices, which leaves only rare words to look up.  The nearest vote, weighted by their similarity, and are returned as evidence.  Votes
 become probabilities by what they meant for examples that an index of the others
 had not seen.
 """
@@ -14,7 +15,8 @@ had not seen.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +32,14 @@ from nestforge.llm.quality import isotonic
 MAX_EXAMPLES = 4096
 #: Examples in a block of postings.
 BLOCK = 256
+#: Words, the most frequent ones, whose weights are also laid out for all examples.
+COMMON = 512
+#: Texts whose common words are compared with all examples together.
+TEXTS = 64
 NEIGHBOURS = 15
 EVIDENCE = 3
+#: Cosines this close to the least one wanted are looked at exactly.
+SLACK = 1e-5
 #: Weight of the background share among the votes.
 DOUBT = 0.5
 #: One example in so many is left out of the index that votes are calibrated with.
@@ -93,8 +101,9 @@ def build_index(examples: list[tuple[int, int, float, np.ndarray, np.ndarray]],
     n = len(examples)
     ids, toxic = (np.array([e[i] for e in examples], np.int64) for i in (0, 1))
     votes = np.array([e[2] for e in examples], float)
-    example = np.repeat(np.arange(n), [len(e[3]) for e in examples])
+    example = np.repeat(np.arange(n, dtype=np.int32), [len(e[3]) for e in examples])
     terms, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *(e[3] for e in examples)]), return_inverse=True)
+    term = term.astype(np.int32)
     having = np.bincount(term, minlength=len(terms))
     one = np.bincount(term[toxic[example] == 1], minlength=len(terms))
     # How much likelier a term is under one label than under the other, as a logarithm;
@@ -103,21 +112,25 @@ def build_index(examples: list[tuple[int, int, float, np.ndarray, np.ndarray]],
     share = min(max(share, 0.001), 0.999)
     lean = np.log((one + 2 * share) / share) - np.log((having - one + 2 * (1 - share)) / (1 - share))
     factors = (np.log((n + 1) / (having + 1)) + 1) * lean**2
-    weight = (1 + np.log(np.concatenate([np.zeros(0), *(e[4] for e in examples)]))) * factors[term]
+    weight = np.concatenate([np.zeros(0), *(e[4] for e in examples)])
+    weight = (1 + np.log(weight, out=weight)) * factors[term]
     length = np.sqrt(np.bincount(example, weight**2, minlength=n))
     weight = (weight / np.maximum(length, 1e-300)[example]).astype(np.float32)
     # Examples that share their heaviest term are neighbours, so that blocks differ in what they hold.
     by_weight = np.lexsort((-weight, example))
     heaviest = term[by_weight[np.searchsorted(example, np.arange(n))]] if n else toxic
     order = np.lexsort((ids, heaviest, toxic))
-    place = np.empty(n, np.int64)
+    place = np.empty(n, np.int32)
     place[order] = np.arange(n)
     example = place[example]
+    del by_weight
     by_term = np.lexsort((example, term))
     term, example, weight = term[by_term], example[by_term], weight[by_term]
-    new = np.flatnonzero(np.diff(term * (n + 1) + example // BLOCK, prepend=-1))
-    return Model(terms, factors.astype(np.float32), ids[order], toxic[order], votes[order], example.astype(np.int32), weight,
-                 np.searchsorted(term[new], np.arange(len(terms) + 1)), (example[new] // BLOCK).astype(np.int32),
+    del by_term
+    block = example // BLOCK
+    new = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+    return Model(terms, factors.astype(np.float32), ids[order], toxic[order], votes[order], example, weight,
+                 np.searchsorted(term[new], np.arange(len(terms) + 1)), block[new],
                  np.maximum.reduceat(weight, new) if len(new) else weight, np.append(new, len(term)).astype(np.int32), background,
                  np.linspace(0, 1, STEPS + 1))
 
@@ -128,30 +141,63 @@ def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.repeat(last - np.cumsum(size), size) + np.arange(size.sum())
 
 
-def nearest(model: Model, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+class Common(NamedTuple):
+    """The most frequent terms' weights in every example, laid out as a matrix."""
+
+    rows: np.ndarray  # [term]: its row, or -1
+    weights: np.ndarray  # [row, example]
+
+
+def common_terms(model: Model) -> Common:
+    having = np.diff(model.begins[model.entries])
+    chosen = np.argsort(-having, kind="stable")[:COMMON]
+    rows, weights = np.full(len(model.terms), -1), np.zeros((len(chosen), len(model.ids)), np.float32)
+    rows[chosen] = np.arange(len(chosen))
+    at = _ranges(model.begins[model.entries[chosen]], model.begins[model.entries[chosen + 1]])
+    weights[np.repeat(np.arange(len(chosen)), having[chosen]), model.postings[at]] = model.weights[at]
+    return Common(rows, weights)
+
+
+def nearest(
+    model: Model, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, common: tuple[Common, np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` examples with the highest cosine, and these cosines.
 
     Ties go to the example that comes first; those without a common term are
-    left out.
+    left out.  ``common`` has the common terms and what they add to each
+    example's cosine, if that is known already.
     """
+    shared, own_shared = terms[:0], weights[:0]
+    scores, blocks_of_all = np.zeros(len(model.ids)), -(-len(model.ids) // BLOCK)
+    reach = np.zeros(blocks_of_all)
+    if common is not None and len(model.ids):
+        rows = common[0].rows[terms]
+        shared, own_shared = rows[rows >= 0], weights[rows >= 0]
+        terms, weights = terms[rows < 0], weights[rows < 0]
+        scores += common[1]
+        reach = np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK))
     first, last = model.entries[terms], model.entries[terms + 1]
     entries, own = _ranges(first, last), np.repeat(weights, last - first)
     blocks = model.blocks[entries]
-    reach = np.bincount(blocks, own * model.largest[entries], minlength=-(-len(model.ids) // BLOCK))
-    scores, opened, floor = np.zeros(len(model.ids)), np.zeros(len(reach), bool), 0.0
+    reach = reach + np.bincount(blocks, own * model.largest[entries], minlength=blocks_of_all)
+    opened, floor = np.zeros(len(reach), bool), 0.0
     # The most promising blocks set a floor; then all that can reach it are opened.
     best = np.argsort(-reach)[: 2 * -(-k // BLOCK)]
     for now in (np.isin(np.arange(len(reach)), best), None):
-        now = (reach >= floor - 1e-6) & ~opened if now is None else now
+        now = (reach >= floor - SLACK) & ~opened if now is None else now
         opened |= now
         taken = now[blocks]
         begin, end = model.begins[entries[taken]], model.begins[entries[taken] + 1]
         at = _ranges(begin, end)
         scores += np.bincount(model.postings[at], np.repeat(own[taken], end - begin) * model.weights[at], minlength=len(scores))
         floor = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else 0.0
-    found = np.flatnonzero((scores >= floor - 1e-6) & (scores > 0))
-    found = found[np.lexsort((found, -scores[found].round(6)))[:k]]
-    return found, scores[found]
+    found = np.flatnonzero((scores >= floor - SLACK) & (scores > 0))
+    near = scores[found]
+    if len(shared):
+        # The product of matrices is in single precision; the few examples found get exact sums.
+        near = near - common[1][found] + own_shared @ common[0].weights[np.ix_(shared, found)].astype(float)
+    best = np.lexsort((found, -near.round(6)))[:k]
+    return found[best], near[best]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,9 +233,9 @@ def _calibrated(rows: list[dict], totals: dict[int, int]) -> np.ndarray | None:
         return None
     toxic, n = np.zeros(STEPS + 1), np.zeros(STEPS + 1)
     own = {t: model.votes[model.toxic == t].max(initial=0) for t in (0, 1)}
-    for r in unseen:
-        words = np.repeat(np.frombuffer(r["words"], "<u8"), np.frombuffer(r["n"], "<u4"))
-        step = round(STEPS * vote(model, *_vector(words, model))[0])
+    texts = (np.repeat(np.frombuffer(r["words"], "<u8"), np.frombuffer(r["n"], "<u4")) for r in unseen)
+    for r, (share, _) in zip(unseen, votes_of(model, texts), strict=True):
+        step = round(STEPS * share)
         n[step] += own[r["toxic"]]
         toxic[step] += own[r["toxic"]] * r["toxic"]
     return isotonic(toxic, n) if n.any() else None
@@ -200,7 +246,10 @@ def _indexed(totals: dict[int, int]):
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r for batch in batches for r in batch.to_pylist()), key=lambda r: r["doc_id"])
-        model, shares = _model_of(rows, totals), _calibrated(rows, totals)
+        # One after the other, as each builds an index.
+        shares = _calibrated(rows, totals)
+        model = _model_of(rows, totals)
+        del rows
         if shares is not None:
             model = model._replace(calibrated=shares)
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
@@ -226,9 +275,11 @@ def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
     return pickle.loads(built[0]["model"]) if built else build_index([])
 
 
-def vote(model: Model, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[dict]]:
+def vote(
+    model: Model, terms: np.ndarray, weights: np.ndarray, common: tuple[Common, np.ndarray] | None = None
+) -> tuple[float, list[dict]]:
     """The toxic share of the nearest examples' votes, and the nearest of them."""
-    found, near = nearest(model, terms, weights) if len(terms) else (np.zeros(0, np.int64), np.zeros(0))
+    found, near = nearest(model, terms, weights, common=common) if len(terms) else (np.zeros(0, np.int64), np.zeros(0))
     if not len(found):
         return model.background, []
     # The nearer, the heavier; if all are far, the background share counts most.
@@ -239,6 +290,18 @@ def vote(model: Model, terms: np.ndarray, weights: np.ndarray) -> tuple[float, l
     return score, evidence
 
 
+def votes_of(model: Model, texts: Iterable[np.ndarray]) -> Iterator[tuple[float, list[dict]]]:
+    """What :func:`vote` gives for each text's words."""
+    common, vectors = common_terms(model), (_vector(words, model) for words in texts)
+    while some := list(islice(vectors, TEXTS)):
+        own = np.zeros((len(some), len(common.weights)), np.float32)
+        for i, (terms, weights) in enumerate(some):
+            rows = common.rows[terms]
+            own[i, rows[rows >= 0]] = weights[rows >= 0]
+        for (terms, weights), added in zip(some, own @ common.weights, strict=True):
+            yield vote(model, terms, weights, (common, added))
+
+
 def toxicity_of(text: str, model: Model) -> Column:
     """A struct (score, evidence) for the text column ``text``.
 
@@ -251,7 +314,7 @@ def toxicity_of(text: str, model: Model) -> Column:
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>")
     def score(texts: pa.Array) -> pa.Array:
-        votes = [vote(model, *_vector(words, model)) for words in words_of(texts)]
+        votes = list(votes_of(model, words_of(texts)))
         raw = np.array([v[0] for v in votes], float)
         return pa.StructArray.from_arrays(
             [pa.array(np.interp(raw * STEPS, np.arange(STEPS + 1), model.calibrated)), pa.array([v[1] for v in votes], evidence)],
