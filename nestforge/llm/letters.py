@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 
 from nestforge.llm.common import slices_by_size
 
-#: Texts are handled in slices of about this many bytes.
-SLICE_BYTES = 4 << 20
+#: Texts are handled in slices of about this many bytes; arrays over a slice take some sixty times as much.
+SLICE_BYTES = 512 << 10
 #: Code points from here on are all taken as letters (rare ideographs).
 TABLE_END = 0x32400
 
