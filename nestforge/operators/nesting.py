@@ -106,6 +106,7 @@ def nest(
     children: list[Child],
     *,
     sort: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Attach to every row of ``parent`` one array per child, by key.
 
@@ -115,6 +116,9 @@ def nest(
     array is sorted by its elements (fields in order, NULLs first), which
     makes the output independent of partitioning; otherwise element order is
     the order rows arrive in.
+
+    A task holds the children of its keys in memory.  ``tasks`` deals them to so
+    many; by default the session's number of shuffle partitions decides.
     """
     key_type = parent.schema[parent_key].dataType
     typed = []
@@ -147,8 +151,13 @@ def nest(
     # on very many of them never becomes an array.  An inner join does that: a
     # semi join would be moved below the union, and so read and shuffle the
     # parent keys again for every child table.
-    held = parent.select(*_null_free(parent[parent_key], key_type)).distinct()
-    reached = union.repartition(_KEY, _KEY_NULL).join(held, [_KEY, _KEY_NULL])
+    held = parent.select(*_null_free(parent[parent_key], key_type))
+    if tasks:
+        # Both sides, or the join would take the smaller number of tasks for both.
+        held, dealt = (side.repartition(tasks, _KEY, _KEY_NULL) for side in (held, union))
+    else:
+        dealt = union.repartition(_KEY, _KEY_NULL)
+    reached = dealt.join(held.distinct(), [_KEY, _KEY_NULL])
     arrays = reached.groupBy(_KEY, _KEY_NULL).agg(*aggs)
 
     keyed = parent.select(*[parent[c] for c in parent.columns], *_null_free(parent[parent_key], key_type))
@@ -161,14 +170,14 @@ def nest(
 
 
 def nest_entity(
-    entity: Entity, frames: dict[str, DataFrame], up_key: str | None = None, *, sort: bool = True
+    entity: Entity, frames: dict[str, DataFrame], up_key: str | None = None, *, sort: bool = True, tasks: int | None = None
 ) -> DataFrame:
     """Rows of ``entity`` as documents, with every embedded child array.
 
     ``frames`` maps table names to DataFrames in their declared schema.  The
     result holds the entity's fields, then its child arrays; with ``up_key``
     it also holds that source column as ``__up``, the key by which the
-    entity is itself embedded in its parent.
+    entity is itself embedded in its parent.  ``tasks`` is as for :func:`nest`.
     """
     df = frames[entity.table.name]
     carry = []
@@ -182,10 +191,10 @@ def nest_entity(
         for emb in entity.children:
             if emb.parent_key != k:
                 continue
-            rows = nest_entity(emb.entity, frames, emb.child_key, sort=sort)
+            rows = nest_entity(emb.entity, frames, emb.child_key, sort=sort, tasks=tasks)
             element = F.struct(*[rows[c] for c in rows.columns if not c.startswith("__")])
             kids.append(Child(rows, "__up", element, emb.name, emb.null_safe))
-        base = nest(base, f"__pk_{k}", kids, sort=sort)
+        base = nest(base, f"__pk_{k}", kids, sort=sort, tasks=tasks)
     names = [e.name for e in entity.children]
     keep = (["__up"] if up_key is not None else []) + entity.field_names + names
     return base.select(*keep)

@@ -192,9 +192,9 @@ def read_sources(spark: SparkSession, folder: str, tables=SOURCE_TABLES) -> dict
     return {t.name: read_table(spark, folder, t) for t in tables}
 
 
-def patient_documents(frames: dict[str, DataFrame], *, sort: bool = True) -> DataFrame:
-    """Stored form: one nested document per patients row."""
-    return nest_entity(PATIENT_DOC, frames, sort=sort)
+def patient_documents(frames: dict[str, DataFrame], *, sort: bool = True, tasks: int | None = None) -> DataFrame:
+    """Stored form: one nested document per patients row, nested in so many ``tasks``."""
+    return nest_entity(PATIENT_DOC, frames, sort=sort, tasks=tasks)
 
 
 def document_schema(spark: SparkSession) -> StructType:

@@ -10,6 +10,8 @@ never build arrays or move note text.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ from nestforge.plans.clinical import (
 from nestforge.operators.projection import field_columns, project
 
 CHILD_TABLES = {"icu_stays": ICU_STAY, "note_events": NOTE, "diagnosis_icd": DIAGNOSIS}
+#: ICU stays, notes and diagnoses that one task nests, about.
+ROWS_PER_TASK = 250_000
 CHILD_ARRAYS = {"icu_stays": "icuStays", "note_events": "notes", "diagnosis_icd": "diagnoses"}
 
 
@@ -57,9 +61,23 @@ def restrict_to_patients(frames: dict[str, DataFrame], keys: DataFrame) -> dict[
     return out
 
 
+def nesting_tasks(frames: dict[str, DataFrame]) -> int | None:
+    """How many tasks should nest the rows of ``frames``, if the session's number of
+    shuffle partitions is too small for them; else None.
+
+    The rows are counted, so ``frames`` should be tables as stored.
+    """
+    rows = None
+    for t in CHILD_TABLES:
+        own = frames[t].select(F.lit(1).alias("row"))
+        rows = own if rows is None else rows.unionByName(own)
+    wanted = math.ceil(rows.count() / ROWS_PER_TASK)
+    return wanted if wanted > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def documents_of(frames: dict[str, DataFrame], keys: DataFrame) -> DataFrame:
     """Row form of the documents of the patient ids in ``keys``."""
-    return row_form(patient_documents(restrict_to_patients(frames, keys)))
+    return row_form(patient_documents(restrict_to_patients(frames, keys), tasks=nesting_tasks(frames)))
 
 
 def find_by_patient_id(frames: dict[str, DataFrame], patient_id: int) -> DataFrame:
