@@ -54,13 +54,16 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64."""
-    inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
-    up, down = np.full(size, _ODD), np.full(size, inverse)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base`` modulo 2**64.
+
+    They are made anew for every slice, which takes little of its time: workers
+    live on after a join, and would hold on to many megabytes of them.
+    """
+    side = 1 << 11
+    low, high = (np.full(n, pow(base, step, 1 << 64), np.uint64) for n, step in ((side, 1), (size // side + 1, side)))
+    low[0] = high[0] = 1
+    return np.multiply.outer(np.cumprod(high, dtype=np.uint64), np.cumprod(low, dtype=np.uint64)).ravel()[:size]
 
 
 @cache
@@ -90,9 +93,8 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[tuple[int, list[np
         space = (data == 32) | ((data >= 9) & (data <= 13))
         edge = np.flatnonzero(space[1:] != space[:-1]) + 1
         starts, ends = edge[::2], edge[1::2]
-        up, down = _powers(1 << max(20, int(len(data)).bit_length()))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_codes()[data] * up[: len(data)], dtype=np.uint64)])
-        words = _mixed((sums[ends] - sums[starts]) * down[starts])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_codes()[data] * _powers(int(_ODD), len(data)), dtype=np.uint64)])
+        words = _mixed((sums[ends] - sums[starts]) * _powers(pow(int(_ODD), -1, 1 << 64), len(data))[starts])
         bounds = np.append(np.searchsorted(starts, begins), len(starts))
         shingles = words.copy()
         for i in range(1, width):
