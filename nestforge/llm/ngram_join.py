@@ -335,6 +335,15 @@ def _linked(pairs: DataFrame, documents: DataFrame, described: DataFrame, classe
     return materialize(_with_both(pairs, sets.withColumn("size", F.octet_length("shingles"))).mapInArrow(_verify(percent), "u long, v long"), "ngram-links")
 
 
+def _shared(entries: DataFrame) -> DataFrame:
+    """The distinct entries (shingle, key) of blocks that several classes are in."""
+    # Hardly any two entries are in one block.  So they are dealt by block first, once
+    # for the search and the join, instead of being counted before each is sent.
+    dealt = entries.repartition("shingle")
+    several = dealt.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("shingle")
+    return dealt.join(several, "shingle").distinct()
+
+
 def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Group texts whose shingle sets overlap by ``percent`` of their union.
 
@@ -361,8 +370,7 @@ def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> Da
     rank = (len(frequent) - np.arange(len(frequent)))[by_value]
     entries = materialize(documents.mapInArrow(_entries(width, percent, frequent[by_value], rank), "shingle long, key long"), "ngram-entries")
 
-    several = entries.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("shingle")
-    shared = materialize(entries.join(several, "shingle").distinct(), "ngram-shared")
+    shared = materialize(_shared(entries), "ngram-shared")
     classes = materialize(described.where("key IS NOT NULL").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.max("n_shingles").alias("size")), "ngram-classes")
 
