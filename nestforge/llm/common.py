@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from nestforge.session import run_dir
@@ -21,6 +22,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def opened(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of ``uri``, which may use Spark's names for S3."""
+    scheme, colon, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
+
+
 def utf8_buffer(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings in a row, and the offset where each begins.
 

@@ -21,10 +21,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestforge.llm.common import materialize
+from nestforge.llm.common import materialize, opened
 from nestforge.llm.letters import letter_runs
 from nestforge.llm.quality import isotonic
 
@@ -83,6 +84,32 @@ class Model(NamedTuple):
     calibrated: np.ndarray  # [step]: the toxic share of examples with such a vote
 
 
+class StoredModel:
+    """A :class:`Model` in the shared folder, with the same attributes.
+
+    Tasks get its place only and read it there.  So a model of many megabytes
+    never passes through Spark's driver.
+    """
+
+    def __init__(self, files: list[str]) -> None:
+        self.files, self.loaded = files, None
+
+    def __reduce__(self) -> tuple:
+        return StoredModel, (self.files,)
+
+    def __getattr__(self, name: str):
+        if name not in Model._fields:
+            raise AttributeError(name)
+        return getattr(self.load(), name)
+
+    def load(self) -> Model:
+        if self.loaded is None:
+            tables = [pq.read_table(path, filesystem=files) for files, path in map(opened, self.files)]
+            found = [pickle.loads(model.as_buffer()) for table in tables for model in table.column("model")]
+            self.loaded = found[0] if found else build_index([])
+        return self.loaded
+
+
 def _vector(words: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """Term numbers and unit weights of a text's words."""
     keys, n = np.unique(words, return_counts=True)
@@ -257,7 +284,7 @@ def _indexed(totals: dict[int, int]):
     return index
 
 
-def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Model:
+def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> StoredModel:
     """Learn from ``documents`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
     At most ``max_examples`` labelled rows of either label are used.  Null ids
@@ -270,9 +297,8 @@ def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").dropDuplicates(["doc_id"])
     sample = sample.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text")
     examples = materialize(sample.mapInArrow(_counted, "doc_id long, toxic int, words binary, n binary"), "examples")
-    # The index of the bounded sample is built by one task; only the finished one comes here.
-    built = examples.repartition(1).mapInArrow(_indexed(totals), "model binary").collect()
-    return pickle.loads(built[0]["model"]) if built else build_index([])
+    # The index of the bounded sample is built by one task.
+    return StoredModel(materialize(examples.repartition(1).mapInArrow(_indexed(totals), "model binary"), "toxicity-model").inputFiles())
 
 
 def vote(
@@ -302,7 +328,7 @@ def votes_of(model: Model, texts: Iterable[np.ndarray]) -> Iterator[tuple[float,
             yield vote(model, terms, weights, (common, added))
 
 
-def toxicity_of(text: str, model: Model) -> Column:
+def toxicity_of(text: str, model: StoredModel) -> Column:
     """A struct (score, evidence) for the text column ``text``.
 
     ``score`` runs from 0 to 1 and is about the toxic share of texts with such
@@ -314,7 +340,7 @@ def toxicity_of(text: str, model: Model) -> Column:
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>")
     def score(texts: pa.Array) -> pa.Array:
-        votes = list(votes_of(model, words_of(texts)))
+        votes = list(votes_of(model.load(), words_of(texts)))
         raw = np.array([v[0] for v in votes], float)
         return pa.StructArray.from_arrays(
             [pa.array(np.interp(raw * STEPS, np.arange(STEPS + 1), model.calibrated)), pa.array([v[1] for v in votes], evidence)],

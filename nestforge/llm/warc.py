@@ -16,11 +16,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestforge.llm.common import materialize
+from nestforge.llm.common import materialize, opened
 from nestforge.session import run_dir
 
 #: Magic number of the skippable frame that carries the dictionary.
@@ -35,12 +34,6 @@ READERS = 1 << 14
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _opened(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of ``uri``, which may use Spark's names for S3."""
-    scheme, colon, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
-
-
 def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -104,7 +97,7 @@ class _Archive:
     """An archive being written; it learns its dictionary from its first records."""
 
     def __init__(self, folder: str) -> None:
-        files, root = _opened(folder)
+        files, root = opened(folder)
         files.create_dir(root, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"
         self.path, self.out = f"{folder}/{name}", files.open_output_stream(f"{root}/{name}")
@@ -220,7 +213,7 @@ def _read(with_payload: bool):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                files, name = _opened(path)
+                files, name = opened(path)
                 with files.open_input_stream(name) as f:
                     rows: list[dict] = []
                     held = 0
