@@ -6,7 +6,8 @@ one component, and only pairs that were verified are linked.
 1. Each text becomes a set of hashed shingles.  Equal sets are one class.
 2. Shingles are ordered from rare to frequent.  Two sets that reach the
    threshold share a shingle in the first few of this order, so each class is
-   entered in the block of each of these shingles only.
+   entered in the block of each of these shingles only.  Of blocks with the same
+   classes one is kept.
 3. In every block all classes are compared with one of them.  That settles
    large groups of near copies at a cost that grows with their size.
 4. In blocks that still hold several such groups, the rest is searched with a
@@ -344,6 +345,23 @@ def _shared(entries: DataFrame) -> DataFrame:
     return dealt.join(several, "shingle").distinct()
 
 
+def _merged(shared: DataFrame) -> DataFrame:
+    """The entries (shingle, key) of one of all blocks with the same classes; ``alike`` is their number.
+
+    Shingles that follow each other are often in the same texts.  Their blocks would
+    be searched alike, so one stands for all.
+    """
+    dealt = shared.where("shingle IS NOT NULL").repartition("shingle")
+    # Halves of hashes are added, as whole ones would overflow.
+    mixed = F.xxhash64("key")
+    members = dealt.groupBy("shingle").agg(
+        F.min("key").alias("least"), F.max("key").alias("most"), F.count("*").alias("n"),
+        F.sum(mixed.bitwiseAND(0xFFFFFFFF)).alias("low"), F.sum(F.shiftrightunsigned(mixed, 32)).alias("high"))
+    kept = members.groupBy("least", F.xxhash64("most", "n", "low", "high").alias("others")).agg(
+        F.min("shingle").alias("shingle"), F.count("*").alias("alike"))
+    return dealt.join(kept.select("shingle", "alike"), "shingle")
+
+
 def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Group texts whose shingle sets overlap by ``percent`` of their union.
 
@@ -370,14 +388,14 @@ def similar_texts(documents: DataFrame, percent: int = 80, width: int = 5) -> Da
     rank = (len(frequent) - np.arange(len(frequent)))[by_value]
     entries = materialize(documents.mapInArrow(_entries(width, percent, frequent[by_value], rank), "shingle long, key long"), "ngram-entries")
 
-    shared = materialize(_shared(entries), "ngram-shared")
+    shared = materialize(_merged(materialize(_shared(entries), "ngram-shared")), "ngram-merged")
     classes = materialize(described.where("key IS NOT NULL").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.max("n_shingles").alias("size")), "ngram-classes")
 
     # Copies of one text resemble it more than each other.  Few of its shingles
     # are its own, so compare each class with the one it meets that shares the
     # largest part, among those of a size that can reach the threshold.
-    blocks_of = shared.groupBy("key").agg(F.count("*").alias("blocks")).join(classes.select("key", "size"), "key")
+    blocks_of = shared.groupBy("key").agg(F.sum("alike").alias("blocks")).join(classes.select("key", "size"), "key")
     ranked = shared.join(blocks_of, "key").select("shingle", F.struct((F.col("blocks") / F.col("size")).alias("share"), "key", "size").alias("own"))
     first = ranked.groupBy("shingle").agg(F.max("own").alias("pivot"))
     fits = 100 * F.least("own.size", "pivot.size") >= percent * F.greatest("own.size", "pivot.size")
